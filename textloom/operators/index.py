@@ -57,5 +57,5 @@ def documents_with_all(pairs: DataFrame, terms: DataFrame, doc_cols: Sequence[st
     small), never through the driver.
     """
     hits = pairs.join(terms, "word", "left_semi").groupBy(*doc_cols).agg(F.count(F.lit(1)).alias("_n"))
-    n_terms = terms.agg(F.count(F.lit(1)).alias("_need"))
-    return hits.crossJoin(n_terms).where(F.col("_n") == F.col("_need")).select(*doc_cols)
+    n_terms = terms.agg(F.count(F.lit(1))).scalar()
+    return hits.where(F.col("_n") == n_terms).select(*doc_cols)
