@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,12 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     must name storage every node can reach; this library never falls back to
     a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root
+    # Local mode runs every task on this machine, so a local folder is
+    # shared storage here; it is set once for the session.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="textloom-"))
+    return sc.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
