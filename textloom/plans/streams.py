@@ -65,6 +65,13 @@ def streaming_folder_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.folder_index_result(spark, state)
 
 
+def streaming_block_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of block-delivered files, kept current as blocks stream in."""
+    state = new_run_dir(spark, "block_word_count")
+    jobs.start_block_word_count(stream_table(spark, data_dir, "file_blocks"), state)
+    return jobs.block_word_count_result(spark, state)
+
+
 HOURLY_INGEST_VOLUME_SQL = """
 SELECT date_trunc('hour', ingested_at) AS window_start, count(*)::BIGINT AS n_versions,
        count(*) FILTER (WHERE NOT readable)::BIGINT AS n_unreadable, coalesce(sum(size_bytes), 0)::BIGINT AS n_bytes

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textloom.functions.text import tokens
+from textloom.operators.blocks import complete_edge_tokens, inner_token_counts, split_tokens
 from textloom.operators.index import postings
 from textloom.operators.prepare import square
 from textloom.operators.shards import shard_id_of
@@ -272,3 +273,61 @@ def folder_word_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def folder_index_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return _store(spark, state_dir, "index", FOLDER_INDEX).read()
+
+
+# ---------------------------------------------------------------- block-delivered files
+
+BLOCKS = (
+    "file_name string, block_no bigint, received_at timestamp, block_id bigint, "
+    "has_sep boolean, head string, tail string, n_bytes bigint"
+)
+INNER = "file_name string, block_no bigint, word string, count bigint"
+FILE_COUNTS = "file_name string, word string, count bigint"
+
+
+def start_block_word_count(
+    blocks: DataFrame, state_dir: str, block_bytes: int = 16384, until_done: bool = True
+) -> StreamingQuery:
+    """Word counts of large files whose blocks arrive in any order.
+
+    State per block: its winning delivery (latest ``received_at``, ties to
+    the larger ``block_id``), the counts of tokens wholly inside it, and the
+    fragments at its edges.  A repeated or older delivery changes nothing; a
+    newer one replaces the block's counts and fragments.  For every file a
+    micro-batch touches, edge tokens are rebuilt from the stored fragments,
+    counting only runs whose blocks have all arrived, so a word cut by an
+    edge counts once, whole, whichever half arrives first.
+    """
+    spark = blocks.sparkSession
+    kept = _store(spark, state_dir, "blocks", BLOCKS)
+    inner = _store(spark, state_dir, "inner", INNER)
+    counts = _store(spark, state_dir, "counts", FILE_COUNTS)
+    key = ["file_name", "block_no"]
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        mb = batch.dropDuplicates(["block_id"]).withColumn("block_no", F.col("block_no").cast("long"))
+        win = mb.groupBy(*key).agg(F.max(F.struct("received_at", "block_id")).alias("v"))
+        old = kept.read(epoch)
+        o = old.select(*key, F.struct("received_at", "block_id").alias("o"))
+        changed_ids = win.join(o, key, "left").where(F.col("o").isNull() | (F.col("v") > F.col("o")))
+        changed = mb.join(changed_ids.select(F.col("v.block_id").alias("block_id")), "block_id", "left_semi")
+        fresh = changed.select(*key, "received_at", "block_id").join(split_tokens(changed), key)
+        all_blocks = upsert(old, fresh, key)
+        all_inner = inner.read(epoch).join(fresh.select(*key), key, "left_anti").unionByName(inner_token_counts(changed))
+        touched = fresh.select("file_name").distinct()
+        edge = complete_edge_tokens(all_blocks.join(touched, "file_name", "left_semi"), block_bytes)
+        per_file = (
+            all_inner.join(touched, "file_name", "left_semi").select("file_name", "word", "count")
+            .unionByName(edge.select("file_name", "word", F.lit(1).cast("long").alias("count")))
+            .groupBy("file_name", "word").agg(F.sum("count").cast("long").alias("count"))
+        )
+        new_counts = counts.read(epoch).join(touched, "file_name", "left_anti").unionByName(per_file)
+        kept.write(all_blocks, epoch + 1)
+        inner.write(all_inner, epoch + 1)
+        counts.write(new_counts, epoch + 1)
+
+    return run_batches(blocks, handle, state_dir, "append", until_done)
+
+
+def block_word_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    return _store(spark, state_dir, "counts", FILE_COUNTS).read()
