@@ -14,7 +14,7 @@ from textloom.operators.blocks import block_chunks, block_tokens, boundary_token
 from textloom.operators.counts import merge_counts, top_k, value_count
 from textloom.plans.shards import format_count_lines
 from textloom.plans.sql_parts import TOKEN_RE
-from textloom.sources.tables import read_table, spread
+from textloom.sources.tables import read_table
 
 BLOCK_BYTES = 16384
 TOP_WORDS = 50
@@ -28,8 +28,8 @@ ft AS (SELECT file_name, decode(unhex(string_agg(hex(block), '' ORDER BY block_n
 
 
 def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivery of every block, spread over the cores."""
-    return spread(latest_blocks(read_table(spark, data_dir, "file_blocks")))
+    """The latest delivery of every block."""
+    return latest_blocks(read_table(spark, data_dir, "file_blocks"))
 
 
 def blocked_file_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

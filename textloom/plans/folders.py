@@ -20,7 +20,8 @@ from textloom.operators.prepare import pack_tokens
 from textloom.operators.tokens import lines, tokenize
 from textloom.plans.sql_parts import CURRENT_FILES, LINES_OF_CONTENT, TOKENS_OF_CONTENT
 from textloom.sources.files import PATH_KEY, current_versions, read_files, skip_reason
-from textloom.sources.tables import read_table, spread
+from textloom.sources.latest import latest_rows
+from textloom.sources.tables import read_table
 
 CHUNK_BYTES = 256
 PACK_WIDTH = 10
@@ -32,8 +33,8 @@ def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read current files, spread over the cores for the text work that follows."""
-    return spread(read_files(text_files(spark, data_dir)))
+    """The current version of every file a folder job reads."""
+    return read_files(text_files(spark, data_dir))
 
 
 # ---------------------------------------------------------------- listing
@@ -249,7 +250,7 @@ def folder_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes and tokens read from each folder; folders with no read
     file report zeros."""
     tf = text_files(spark, data_dir)
-    rd = spread(read_files(tf))
+    rd = read_files(tf)
     text = F.coalesce(F.col("content"), F.lit(""))
     per_folder = rd.groupBy("folder").agg(
         F.count(F.lit(1)).alias("n_files"),
@@ -281,7 +282,7 @@ def folder_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     appears, with 0 when they share nothing.
     """
     tf = text_files(spark, data_dir)
-    rd = spread(read_files(tf))
+    rd = read_files(tf)
     folder_word = rd.select("folder", F.explode(tokens("content")).alias("word")).distinct()
     sets = folder_word.groupBy("word").agg(F.sort_array(F.collect_list("folder")).alias("fs"))
     per_set = sets.groupBy("fs").agg(F.count(F.lit(1)).alias("n"))
@@ -522,9 +523,9 @@ def version_word_delta(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.col("prev.file_id").alias("file_id"), F.lit(2).alias("side")),
         )).alias("v"),
     ).select(*PATH_KEY, "v.file_id", "v.side")
-    docs = tf.select("file_id", "readable", "content").dropDuplicates(["file_id"])
+    docs = latest_rows(tf.select("file_id", "readable", "content"), ["file_id"])
     text = F.when(F.col("readable"), F.col("content"))
-    picked = spread(docs.join(pick, "file_id"))
+    picked = docs.join(pick, "file_id")
     words = picked.select(*PATH_KEY, "side", F.explode(tokens(text)).alias("word")).distinct()
     flags = words.groupBy(*PATH_KEY, "word").agg(F.bit_or(F.col("side")).alias("sides"))
     return flags.where(F.col("sides") != 3).select(

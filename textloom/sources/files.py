@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textloom.sources.latest import latest_rows
+
 PATH_KEY = ["folder", "rel_path"]
 
 
@@ -34,24 +36,13 @@ def is_direct_txt() -> Column:
 def current_versions(text_files: DataFrame) -> DataFrame:
     """One row per (folder, rel_path): every column of its current version.
 
-    Two steps keep the heavy ``content`` column out of the ranking:
-
-    1. a hash aggregation over the narrow key columns finds the winning
-       ``file_id`` of each path (partial aggregation folds a path with many
-       versions or copies before the shuffle, so a hot path cannot swamp
-       one task);
-    2. a semi join on ``file_id`` keeps the winning rows, and a
-       de-duplication on ``file_id`` folds exact copies.  The join leaves the
-       rows partitioned and sorted by ``file_id``, so the de-duplication adds
-       no exchange or sort, and columns the caller never uses are pruned
-       from the scan.
+    The winner of each path is chosen on the narrow key columns (a partial
+    aggregation folds a path with many versions or copies before the
+    shuffle, so a hot path cannot swamp one task); the file contents only
+    pass through a hash join against the winners and are never sorted.  See
+    :func:`textloom.sources.latest.latest_rows`.
     """
-    latest = (
-        text_files.groupBy(*PATH_KEY)
-        .agg(F.max(version_order()).alias("v"))
-        .select(F.col("v.file_id").alias("file_id"))
-    )
-    return text_files.join(latest, "file_id", "left_semi").dropDuplicates(["file_id"])
+    return latest_rows(text_files, PATH_KEY, ["modified_at", "file_id"])
 
 
 def read_files(text_files: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small table stored as one row group is read by a single task; text
     tokenizing then runs on one core.  Large inputs already have thousands
     of splits and are returned untouched, so no shuffle is added at scale.
+    Apply it to a file scan (with projections or filters) only: there the
+    split count is known from the file listing without running anything.
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
