@@ -542,3 +542,23 @@ w AS (SELECT DISTINCT folder, rel_path, rk, unnest({TOKENS_OF_CONTENT}) AS word
 SELECT folder, rel_path, word, CASE WHEN max(rk) = 1 THEN 'added' ELSE 'removed' END AS change
 FROM w GROUP BY folder, rel_path, word HAVING count(*) = 1
 """
+
+
+def folder_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every exact line of each folder's read files, the sorted files holding it.
+
+    The line-level counterpart of the word index: which documents repeat a
+    given line (boilerplate, copied passages).  Repeats of a line inside one
+    file fold map-side before the shuffle.
+    """
+    ls = lines(read_current(spark, data_dir), "content", keep=["folder", "file_name"], with_no=False)
+    pairs = ls.select("folder", F.col("line").alias("word"), "file_name").distinct()
+    idx = pairs.groupBy("folder", "word").agg(F.sort_array(F.collect_list("file_name")).alias("files"))
+    return idx.select("folder", F.col("word").alias("line"), "files")
+
+
+FOLDER_LINE_INDEX_SQL = f"""
+WITH {CURRENT_FILES}
+SELECT folder, line, list_sort(list(DISTINCT file_name)) AS files
+FROM (SELECT folder, file_name, unnest({LINES_OF_CONTENT}) AS line FROM rd) GROUP BY folder, line
+"""

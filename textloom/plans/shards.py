@@ -278,3 +278,18 @@ def line_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 LINE_FILE_SUMMARY_SQL = """
 SELECT shard_dir, file_name, count(*) AS n_lines, count(DISTINCT line) AS distinct_lines FROM shard_lines GROUP BY ALL
 """
+
+
+def shard_line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each exact line per shard folder over shards 0 to 3.
+
+    The line-count job run on a sharded line set; a line that holds a large
+    share of all rows folds in the map-side partial aggregation.
+    """
+    return value_count(shard_scan(spark, data_dir), "line", by=["shard_dir"])
+
+
+SHARD_LINE_FREQUENCY_SQL = f"""
+WITH {SHARD_ROWS_SQL}
+SELECT shard_dir, line, count(*) AS count FROM sr GROUP BY shard_dir, line
+"""
