@@ -26,11 +26,13 @@ MARK = "\ue000"
 
 
 def _mark_last_cut(window: Column) -> Column:
-    """``window`` with MARK inserted after its last space or LF, if any."""
-    back = F.regexp_instr(F.reverse(window), F.lit("[ \n]"))
-    cut = F.length(window) - back + 1
-    marked = F.concat(F.substring(window, F.lit(1), cut), F.lit(MARK), F.substring(window, cut + 1, F.length(window)))
-    return F.when(back > 0, marked).otherwise(window)
+    """``window`` with MARK inserted after its last space or LF, if any.
+
+    One pass: the pattern only matches at a cut point followed by cut-free
+    text up to the very end (``\\z``, not ``$``, which would also match
+    before a final LF).
+    """
+    return F.regexp_replace(window, F.lit("([ \n])([^ \n]*)\\z"), F.lit("$1" + MARK + "$2"))
 
 
 def chunk_array(text: Column, block_bytes: int) -> Column:

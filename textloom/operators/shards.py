@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 
 def shard_id_of(file_name: str | Column, prefix: str, n: int) -> Column:
     """The shard id encoded in ``file_name`` (``<prefix><i>.txt``, ``i`` decimal
-    without leading zeros, ``0 <= i < n``), or null for any other name."""
+    without leading zeros, ``0 <= i < n``), or null for any other name.
+
+    The ``n`` valid names are known in advance, so the id is the name's
+    position in that literal list: one lookup per row, no regular
+    expression.  Very large shard counts use a single regular expression.
+    """
     name = F.col(file_name) if isinstance(file_name, str) else file_name
-    digits = "0|[1-9][0-9]*"
-    pattern = "^" + _quote(prefix) + f"({digits})\\.txt$"
-    raw = F.regexp_extract(name, pattern, 1)
-    sid = F.when(name.rlike(pattern), raw.try_cast("int") if hasattr(raw, "try_cast") else raw.cast("int"))
-    return F.when((sid >= 0) & (sid < n), sid)
+    if n <= 256:
+        names = F.array(*[F.lit(f"{prefix}{i}.txt") for i in range(n)])
+        pos = F.array_position(names, name).cast("int") - 1
+        return F.when(pos >= 0, pos)
+    digits = F.regexp_extract(name, "^" + _quote(prefix) + "(0|[1-9][0-9]{0,8})\\.txt$", 1)
+    sid = digits.try_cast("int")
+    return F.when(sid < n, sid)
 
 
 def _quote(text: str) -> str:
@@ -45,10 +52,27 @@ def line_index(distinct_rows: DataFrame, by: Sequence[str] = ("shard_dir",)) ->
     return distinct_rows.groupBy(*by, "line").agg(F.sort_array(F.collect_list("shard_id")).alias("shards"))
 
 
-def line_masks(distinct_rows: DataFrame, by: Sequence[str] = ("shard_dir",)) -> DataFrame:
-    """(by..., line, mask): bit ``i`` of ``mask`` is set when shard ``i`` holds the line."""
+def line_masks(rows: DataFrame, by: Sequence[str] = ("shard_dir",)) -> DataFrame:
+    """(by..., line, mask): bit ``i`` of ``mask`` is set when shard ``i`` holds the line.
+
+    One hash aggregation keyed by (folder, line) with a fixed-width ``bit_or``
+    buffer.  OR is idempotent, so repeated lines need no separate
+    de-duplication, and a line holding a large share of all rows is folded
+    to one row per task before the shuffle.  Shard ids must be below 63.
+    """
     bit = shard_bit("shard_id")
-    return distinct_rows.groupBy(*by, "line").agg(F.bit_or(bit).alias("mask"))
+    return rows.groupBy(*by, "line").agg(F.bit_or(bit).alias("mask"))
+
+
+def mask_ids(mask_col: str, n: int) -> Column:
+    """Ascending shard ids whose bits are set in ``mask_col``."""
+    ids = ", ".join(str(i) for i in range(n))
+    return F.expr(f"filter(array({ids}), i -> (shiftright({mask_col}, i) & 1) = 1)")
+
+
+def mask_counts(masks: DataFrame, by: Sequence[str] = ("shard_dir",)) -> DataFrame:
+    """(by..., mask, n): lines per distinct shard set; at most 2^n rows per folder."""
+    return masks.groupBy(*by, "mask").agg(F.count(F.lit(1)).alias("n"))
 
 
 def shard_bit(shard_col: str) -> Column:

@@ -17,8 +17,9 @@ from textloom.operators.counts import top_k, value_count
 from textloom.operators.shards import (
     distinct_shard_lines,
     format_line_index,
-    line_index,
     line_masks,
+    mask_counts,
+    mask_ids,
     per_group_grid,
     shard_bit,
     shard_id_of,
@@ -67,14 +68,29 @@ def _folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_lines(spark, data_dir).select("shard_dir").distinct()
 
 
+def _masks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folder and distinct line, the bit mask of the shards holding it."""
+    return line_masks(shard_scan(spark, data_dir))
+
+
+def _per_shard(per_mask: DataFrame, weight: F.Column | None = None) -> DataFrame:
+    """Spread set-level line counts onto each shard in the set: (shard_dir, shard_id, n)."""
+    rows = per_mask.select("shard_dir", "n", "mask", F.explode(mask_ids("mask", N_SHARDS)).alias("shard_id"))
+    if weight is not None:
+        rows = rows.where(weight)
+    return rows.groupBy("shard_dir", "shard_id").agg(F.sum("n").alias("n"))
+
+
 def shard_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lines of each shard 0 to 3 of every folder, 0 for a missing shard."""
-    counts = shard_distinct_lines(spark, data_dir).groupBy("shard_dir", "shard_id").agg(
-        F.count(F.lit(1)).alias("distinct_lines")
-    )
+    """Distinct lines of each shard 0 to 3 of every folder, 0 for a missing shard.
+
+    Computed from the per-line shard masks counted per distinct mask, so the
+    only shuffle of line data is the one keyed by (folder, line).
+    """
+    counts = _per_shard(mask_counts(_masks(spark, data_dir)))
     grid = per_group_grid(_folders(spark, data_dir), shard_ids(N_SHARDS), "shard_id")
     out = grid.join(counts, ["shard_dir", "shard_id"], "left")
-    return out.select("shard_dir", "shard_id", F.coalesce("distinct_lines", F.lit(0)).cast("long").alias("distinct_lines"))
+    return out.select("shard_dir", "shard_id", F.coalesce("n", F.lit(0)).cast("long").alias("distinct_lines"))
 
 
 SHARD_CARDINALITY_SQL = f"""
@@ -88,7 +104,8 @@ FROM g LEFT JOIN c USING (shard_dir, shard_id)
 
 def shard_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct line of a folder's shards, the ascending shard ids holding it."""
-    return line_index(shard_distinct_lines(spark, data_dir))
+    masks = _masks(spark, data_dir)
+    return masks.select("shard_dir", "line", mask_ids("mask", N_SHARDS).alias("shards"))
 
 
 SHARD_LINE_INDEX_SQL = f"""
@@ -112,7 +129,7 @@ FROM i
 
 def shard_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines held by every one of shards 0 to 3 of their folder."""
-    masks = line_masks(shard_distinct_lines(spark, data_dir))
+    masks = _masks(spark, data_dir)
     return masks.where(F.col("mask") == (1 << N_SHARDS) - 1).select("shard_dir", "line")
 
 
@@ -124,15 +141,11 @@ SELECT shard_dir, line FROM sr GROUP BY shard_dir, line HAVING count(DISTINCT sh
 
 def shard_exclusive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, the distinct lines no other shard of its folder holds."""
-    idx = shard_line_index(spark, data_dir)
-    only = idx.where(F.size("shards") == 1).groupBy("shard_dir", F.col("shards")[0].alias("shard_id")).agg(
-        F.count(F.lit(1)).alias("exclusive_lines")
-    )
+    per_mask = mask_counts(_masks(spark, data_dir))
+    only = _per_shard(per_mask, F.bit_count("mask") == 1)
     grid = per_group_grid(_folders(spark, data_dir), shard_ids(N_SHARDS), "shard_id")
     out = grid.join(only, ["shard_dir", "shard_id"], "left")
-    return out.select(
-        "shard_dir", "shard_id", F.coalesce("exclusive_lines", F.lit(0)).cast("long").alias("exclusive_lines")
-    )
+    return out.select("shard_dir", "shard_id", F.coalesce("n", F.lit(0)).cast("long").alias("exclusive_lines"))
 
 
 SHARD_EXCLUSIVE_LINES_SQL = f"""
@@ -153,8 +166,7 @@ def shard_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     counted per (folder, mask): at most 16 rows per folder.  Only those
     counts are matched against the six pairs, so no line is ever paired.
     """
-    masks = line_masks(shard_distinct_lines(spark, data_dir))
-    per_mask = masks.groupBy("shard_dir", "mask").agg(F.count(F.lit(1)).alias("n"))
+    per_mask = mask_counts(_masks(spark, data_dir))
     pairs = F.array(*[
         F.struct(F.lit(a).alias("shard_a"), F.lit(b).alias("shard_b"))
         for a in range(N_SHARDS) for b in range(a + 1, N_SHARDS)
@@ -190,9 +202,11 @@ FROM g LEFT JOIN c USING (shard_dir, shard_a, shard_b)
 
 def line_shard_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder with shard rows: distinct lines held by exactly 1, 2, 3 or 4 shards."""
-    idx = shard_line_index(spark, data_dir)
-    per_k = idx.groupBy("shard_dir", F.size("shards").alias("n_shards")).agg(F.count(F.lit(1)).alias("n_lines"))
-    folders = idx.select("shard_dir").distinct()
+    per_mask = mask_counts(_masks(spark, data_dir))
+    per_k = per_mask.groupBy("shard_dir", F.bit_count("mask").cast("int").alias("n_shards")).agg(
+        F.sum("n").alias("n_lines")
+    )
+    folders = per_mask.select("shard_dir").distinct()
     grid = per_group_grid(folders, F.array(*[F.lit(k) for k in range(1, N_SHARDS + 1)]), "n_shards")
     out = grid.join(per_k, ["shard_dir", "n_shards"], "left")
     return out.select(
