@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.operators.counts import merge_counts
-from textloom.operators.index import index_pairs, merge_indexes, postings
-from textloom.plans.folders import FOLDER_INVERTED_INDEX_SQL, corpus_word_count, folder_inverted_index
-from textloom.plans.folders import CORPUS_WORD_COUNT_SQL
+from textloom.operators.index import index_pairs, merge_indexes
+from textloom.plans.folders import (
+    CORPUS_WORD_COUNT_SQL,
+    FOLDER_INVERTED_INDEX_SQL,
+    corpus_word_count,
+    folder_inverted_index,
+)
 from textloom.sources.tables import read_table
 
 
@@ -175,5 +179,3 @@ p AS (SELECT word, unnest(files) AS f FROM a WHERE folder = 'in'
       UNION ALL SELECT word, unnest(files) AS f FROM index_batches)
 SELECT word, list_sort(list(DISTINCT f)) AS files FROM p GROUP BY word
 """
-
-__all__ = ["postings"]
