@@ -113,3 +113,21 @@ def test_merge_counts_of_split_equals_whole(spark):
     whole = {r.word: r["count"] for r in word_count(df).collect()}
     halves = merge_counts(word_count(df.where("id % 2 = 0")), word_count(df.where("id % 2 = 1")))
     assert {r.word: r["count"] for r in halves.collect()} == whole
+
+
+def test_top_k_both_strategies_match_sorting(spark):
+    import random
+
+    from textloom.operators.counts import top_k
+
+    rnd = random.Random(5)
+    rows = [(g, f"w{i}", rnd.randint(1, 50)) for g in ("a", "b") for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, word string, count long")
+    order = [F.col("count").desc(), F.col("word").asc()]
+    for k in (10, 1500):
+        got = sorted((r.g, r["rank"], r.word) for r in top_k(df, ["g"], k, order, key="word").collect())
+        want = []
+        for g in ("a", "b"):
+            ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:k]
+            want += [(g, i + 1, r[1]) for i, r in enumerate(ranked)]
+        assert got == sorted(want)
