@@ -22,7 +22,8 @@ from textloom.operators.prepare import square
 from textloom.operators.shards import shard_id_of
 from textloom.sources.files import is_direct_txt, version_order
 from textloom.streaming.runner import run_batches
-from textloom.streaming.store import TableStore, upsert
+from textloom.operators.shards import line_masks, mask_ids
+from textloom.streaming.store import ChangeLog, TableStore, upsert
 
 
 def _store(spark: SparkSession, state_dir: str, name: str, schema: str) -> TableStore:
@@ -34,28 +35,28 @@ def _store(spark: SparkSession, state_dir: str, name: str, schema: str) -> Table
 SQUARE_TOTALS = "batch_no int, n_values bigint, sum_squares decimal(38,0)"
 
 
+def _log(spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str]) -> ChangeLog:
+    return ChangeLog(spark, os.path.join(state_dir, name), schema, keys)
+
+
 def start_square_batch_totals(tasks: DataFrame, state_dir: str, until_done: bool = True) -> StreamingQuery:
     """Running count and exact sum of squares per task batch.
 
     A stateful streaming aggregation keeps one running total per batch in
-    the state store; each micro-batch's updated totals are upserted into the
-    result table.
+    the state store; each micro-batch appends only the totals it changed to
+    the result log.
     """
     spark = tasks.sparkSession
-    out = _store(spark, state_dir, "totals", SQUARE_TOTALS)
+    out = _log(spark, state_dir, "totals", SQUARE_TOTALS, ["batch_no"])
     agg = tasks.groupBy("batch_no").agg(
         F.count("value").alias("n_values"),
         F.coalesce(F.sum(square("value").cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias("sum_squares"),
     )
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        out.write(upsert(out.read(epoch), batch, ["batch_no"]), epoch + 1)
-
-    return run_batches(agg, handle, state_dir, "update", until_done)
+    return run_batches(agg, lambda batch, epoch: out.write(batch, epoch), state_dir, "update", until_done)
 
 
 def square_batch_totals_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _store(spark, state_dir, "totals", SQUARE_TOTALS).read()
+    return _log(spark, state_dir, "totals", SQUARE_TOTALS, ["batch_no"]).read()
 
 
 # ---------------------------------------------------------------- count batches
@@ -101,58 +102,48 @@ def count_batch_merge_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- set-union indexes
 
-def _start_union_index(
-    pairs_stream: DataFrame, state_dir: str, keys: list[str], member: str, out_col: str, until_done: bool
-) -> StreamingQuery:
-    """Keep ``keys -> sorted set of member`` by upsert as (keys, member) pairs arrive.
-
-    New pairs are those not yet stored; only keys that gained a member are
-    rebuilt and upserted.  Union is idempotent, so repeats and re-deliveries
-    change nothing.
-    """
-    spark = pairs_stream.sparkSession
-    key_ddl = ", ".join(f"{k} string" for k in keys)
-    member_type = dict(pairs_stream.dtypes)[member]
-    pairs = _store(spark, state_dir, "pairs", f"{key_ddl}, {member} {member_type}")
-    index = _store(spark, state_dir, "index", f"{key_ddl}, {out_col} array<{member_type}>")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        old = pairs.read(epoch)
-        fresh = batch.select(*keys, member).distinct().join(old, [*keys, member], "left_anti")
-        all_pairs = old.unionByName(fresh)
-        touched = fresh.select(*keys).distinct()
-        rebuilt = (
-            all_pairs.join(touched, keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(member)).alias(out_col))
-        )
-        pairs.write(all_pairs, epoch + 1)
-        index.write(upsert(index.read(epoch), rebuilt, keys), epoch + 1)
-
-    return run_batches(pairs_stream, handle, state_dir, "append", until_done)
+MERGED_INDEX = "word string, files array<string>"
+SHARD_INDEX = "shard_dir string, line string, shards array<int>"
 
 
 def start_index_batch_merge(index_rows: DataFrame, state_dir: str, until_done: bool = True) -> StreamingQuery:
-    """Merged partial inverted indexes (word -> files), upserted per micro-batch."""
-    pairs = index_rows.select("word", F.explode("files").alias("file_name"))
-    return _start_union_index(pairs, state_dir, ["word"], "file_name", "files", until_done)
+    """Merged partial inverted indexes (word -> sorted files), kept by upsert.
+
+    Streaming de-duplication drops (word, file) pairs already seen, so
+    re-deliveries and repeats add nothing; a stateful aggregation then holds
+    each word's file set, and every micro-batch appends only the words whose
+    sets grew.
+    """
+    spark = index_rows.sparkSession
+    out = _log(spark, state_dir, "index", MERGED_INDEX, ["word"])
+    pairs = index_rows.select("word", F.explode("files").alias("file_name")).dropDuplicates(["word", "file_name"])
+    sets = pairs.groupBy("word").agg(F.sort_array(F.collect_list("file_name")).alias("files"))
+    return run_batches(sets, lambda batch, epoch: out.write(batch, epoch), state_dir, "update", until_done)
 
 
 def index_batch_merge_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _store(spark, state_dir, "index", "word string, files array<string>").read()
+    return _log(spark, state_dir, "index", MERGED_INDEX, ["word"]).read()
 
 
 def start_shard_line_index(
     shard_lines: DataFrame, state_dir: str, prefix: str = "english_part_", n: int = 4, until_done: bool = True
 ) -> StreamingQuery:
-    """Line-to-shards index of every shard folder, upserted per micro-batch."""
+    """Line-to-shards index of every shard folder, kept by upsert.
+
+    A stateful aggregation ORs each line's shard bits (idempotent, so
+    repeated lines need no de-duplication state); every micro-batch appends
+    only the lines whose shard sets changed.
+    """
+    spark = shard_lines.sparkSession
+    out = _log(spark, state_dir, "index", SHARD_INDEX, ["shard_dir", "line"])
     sid = shard_id_of("file_name", prefix, n)
-    triples = shard_lines.select("shard_dir", "line", sid.alias("shard_id")).where(F.col("shard_id").isNotNull())
-    return _start_union_index(triples, state_dir, ["shard_dir", "line"], "shard_id", "shards", until_done)
+    rows = shard_lines.select("shard_dir", "line", sid.alias("shard_id")).where(F.col("shard_id").isNotNull())
+    masks = line_masks(rows).select("shard_dir", "line", mask_ids("mask", n).alias("shards"))
+    return run_batches(masks, lambda batch, epoch: out.write(batch, epoch), state_dir, "update", until_done)
 
 
 def shard_line_index_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _store(spark, state_dir, "index", "shard_dir string, line string, shards array<int>").read()
+    return _log(spark, state_dir, "index", SHARD_INDEX, ["shard_dir", "line"]).read()
 
 
 # ---------------------------------------------------------------- ingest volume per hour
@@ -165,10 +156,11 @@ def start_hourly_ingest_volume(files: DataFrame, state_dir: str, until_done: boo
 
     Copies fold through streaming de-duplication on ``file_id``; the hourly
     totals are a stateful aggregation without a watermark, so a version that
-    arrives late still counts in its own hour, and every update is upserted.
+    arrives late still counts in its own hour, and every micro-batch appends
+    the hours it changed to the result log.
     """
     spark = files.sparkSession
-    out = _store(spark, state_dir, "hours", HOURS)
+    out = _log(spark, state_dir, "hours", HOURS, ["window_start"])
     agg = (
         files.select("file_id", "ingested_at", "readable", "size_bytes")
         .dropDuplicates(["file_id"])
@@ -181,14 +173,11 @@ def start_hourly_ingest_volume(files: DataFrame, state_dir: str, until_done: boo
         .select(F.col("w.start").alias("window_start"), "n_versions", "n_unreadable", "n_bytes")
     )
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        out.write(upsert(out.read(epoch), batch, ["window_start"]), epoch + 1)
-
-    return run_batches(agg, handle, state_dir, "update", until_done)
+    return run_batches(agg, lambda batch, epoch: out.write(batch, epoch), state_dir, "update", until_done)
 
 
 def hourly_ingest_volume_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _store(spark, state_dir, "hours", HOURS).read()
+    return _log(spark, state_dir, "hours", HOURS, ["window_start"]).read()
 
 
 # ---------------------------------------------------------------- folder word counts and index

@@ -1,4 +1,12 @@
-"""Versioned Parquet tables for exactly-once upserts from ``foreachBatch``.
+"""Exactly-once state and result tables for ``foreachBatch``.
+
+Two layouts.  :class:`ChangeLog` appends each micro-batch's changed rows
+and merges on read, so a write costs the size of the change; it holds the
+results of jobs whose per-key state lives in Spark's state store.
+:class:`TableStore` keeps full versions and serves jobs that must read and
+rewrite their own state table in every micro-batch.
+
+TableStore:
 
 Micro-batch ``e`` reads the latest version of a table at or below ``e`` and
 writes version ``e + 1`` in full.  Spark replays an unfinished epoch with the
@@ -81,3 +89,70 @@ def upsert(old: DataFrame, changed: DataFrame, keys: list[str], deleted: DataFra
     if deleted is not None:
         kept = kept.join(deleted.select(*keys), keys, "left_anti")
     return kept.unionByName(changed.select(*old.columns))
+
+
+class ChangeLog:
+    """A keyed result table kept as a log of per-epoch changes.
+
+    Micro-batch ``e`` appends only the rows whose keys changed (and delete
+    markers) under ``epoch=e``, so a write costs the size of the change, not
+    of the table.  A replayed epoch overwrites its own folder.  Readers keep,
+    for every key, the row of the newest committed epoch and drop deleted
+    keys (merge on read).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.keys = list(keys)
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def epochs(self) -> list[int]:
+        """Committed epochs, oldest first."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        done = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("epoch=") and name[6:].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    done.append(int(name[6:]))
+        return sorted(done)
+
+    def write(self, changed: DataFrame, epoch: int, deleted: DataFrame | None = None) -> None:
+        from pyspark.sql import functions as F
+
+        cols = [f.name for f in self.schema.fields]
+        rows = changed.select(*cols).withColumn("_deleted", F.lit(False))
+        if deleted is not None:
+            tomb = deleted.select(*self.keys)
+            for f in self.schema.fields:
+                if f.name not in self.keys:
+                    tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
+            rows = rows.unionByName(tomb.select(*cols).withColumn("_deleted", F.lit(True)))
+        rows.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
+
+    def read(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        eps = self.epochs()
+        if not eps:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/epoch={e}" for e in eps]
+        log = self.spark.read.option("basePath", self.root).parquet(*paths)
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        newest = log.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values, "_deleted"), "epoch").alias("_v")
+        )
+        out = newest.where(~F.col("_v._deleted"))
+        return out.select(*[
+            (F.col(f.name) if f.name in self.keys else F.col(f"_v.{f.name}")).cast(f.dataType).alias(f.name)
+            for f in self.schema.fields
+        ])
