@@ -17,11 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textloom.functions.text import tokens
 from textloom.operators.blocks import complete_edge_tokens, inner_token_counts, split_tokens
-from textloom.operators.index import postings
 from textloom.operators.prepare import square
 from textloom.operators.shards import shard_id_of
-from textloom.sources.files import is_direct_txt, version_order
-from textloom.streaming.runner import run_batches
+from textloom.sources.files import is_direct_txt
+from textloom.streaming.processors import CurrentVersionTerms, LatestDeliveryCounts, PostingLists
+from textloom.streaming.runner import ensure_folder, run_batches, run_to_files, use_rocksdb
 from textloom.operators.shards import line_masks, mask_ids
 from textloom.streaming.store import ChangeLog, TableStore, upsert
 
@@ -61,43 +61,50 @@ def square_batch_totals_result(spark: SparkSession, state_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- count batches
 
-COUNT_ROWS = "batch_id bigint, delivery_no int, row_id bigint, word string, n bigint"
 WORD_COUNTS = "word string, count bigint"
+WORD_DELTAS = "word string, delta long"
+
+
+def _counts_from_deltas(
+    spark: SparkSession, deltas_path: str, delta_schema: str, keys: list[str], out: ChangeLog, state_dir: str,
+    until_done: bool,
+) -> StreamingQuery:
+    """Sum signed deltas per key in the state store; append changed keys to
+    ``out`` and delete keys whose total fell to zero."""
+    ensure_folder(spark, deltas_path)
+    totals = (
+        spark.readStream.schema(delta_schema).parquet(deltas_path)
+        .groupBy(*keys).agg(F.sum("delta").cast("long").alias("count"))
+    )
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        out.write(batch.where("count > 0"), epoch, deleted=batch.where("count <= 0"))
+
+    return run_batches(totals, handle, state_dir, "update", until_done, name="totals")
 
 
 def start_count_batch_merge(rows: DataFrame, state_dir: str, until_done: bool = True) -> StreamingQuery:
     """Running merged word counts where each batch counts by its latest delivery.
 
-    The rows of each batch's latest delivery are kept in a state table.  A
-    micro-batch touching a batch rebuilds that batch's rows (a newer
-    delivery replaces them, more rows of the same delivery join them, an
-    older delivery changes nothing) and adds the difference to the totals.
+    Two chained streaming queries, each O(change) per micro-batch.  The
+    first keeps, per batch, its latest delivery number and that delivery's
+    rows by ``row_id`` (:class:`LatestDeliveryCounts`) and appends signed
+    count deltas to Parquet files; the second sums the deltas per word in
+    the state store and appends the changed totals to the result log.
     """
     spark = rows.sparkSession
-    kept = _store(spark, state_dir, "rows", COUNT_ROWS)
-    totals = _store(spark, state_dir, "counts", WORD_COUNTS)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        old_rows = kept.read(epoch)
-        new_in = batch.select("batch_id", "delivery_no", "row_id", "word", "n")
-        touched = new_in.select("batch_id").distinct()
-        before = old_rows.join(touched, "batch_id", "left_semi")
-        both = before.unionByName(new_in)
-        top = both.groupBy("batch_id").agg(F.max("delivery_no").alias("delivery_no"))
-        after = both.join(top, ["batch_id", "delivery_no"], "left_semi").dropDuplicates(["row_id"])
-        delta = after.select("word", "n").unionByName(before.select("word", (-F.col("n")).alias("n")))
-        base = totals.read(epoch).select("word", F.col("count").alias("n"))
-        new_totals = (
-            base.unionByName(delta).groupBy("word").agg(F.sum("n").cast("long").alias("count")).where("count > 0")
-        )
-        kept.write(old_rows.join(touched, "batch_id", "left_anti").unionByName(after), epoch + 1)
-        totals.write(new_totals, epoch + 1)
-
-    return run_batches(rows, handle, state_dir, "append", until_done)
+    use_rocksdb(spark)
+    deltas_path = os.path.join(state_dir, "deltas")
+    deltas = rows.select("batch_id", "delivery_no", "row_id", "word", "n").groupBy("batch_id").transformWithStateInPandas(
+        LatestDeliveryCounts(), WORD_DELTAS, "Append", "None"
+    )
+    run_to_files(deltas, deltas_path, state_dir, "deltas", until_done)
+    out = _log(spark, state_dir, "counts", WORD_COUNTS, ["word"])
+    return _counts_from_deltas(spark, deltas_path, WORD_DELTAS, ["word"], out, state_dir, until_done)
 
 
 def count_batch_merge_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _store(spark, state_dir, "counts", WORD_COUNTS).read()
+    return _log(spark, state_dir, "counts", WORD_COUNTS, ["word"]).read()
 
 
 # ---------------------------------------------------------------- set-union indexes
@@ -182,10 +189,9 @@ def hourly_ingest_volume_result(spark: SparkSession, state_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- folder word counts and index
 
-CURRENT = "folder string, rel_path string, modified_at timestamp, file_id bigint, is_read boolean"
-TERMS = "folder string, rel_path string, file_id bigint, file_name string, word string, count bigint"
 FOLDER_COUNTS = "folder string, word string, count bigint"
 FOLDER_INDEX = "folder string, word string, files array<string>"
+TERM_DELTAS = "folder string, word string, file_name string, delta long"
 
 
 def start_folder_jobs(
@@ -193,75 +199,60 @@ def start_folder_jobs(
 ) -> StreamingQuery:
     """Per-folder word counts and inverted index over current file versions.
 
-    State: the current version of every path and the term counts of every
-    current read file.  A micro-batch finds the paths whose newest version
-    changed (a late older version or a copy changes nothing), retracts the
-    terms of the versions they replace, adds the terms of the new ones, and
-    updates only the (folder, word) keys those files touch: counts by adding
-    the difference, the index by rebuilding the posting list of each touched
-    key from the stored terms.  Keys left with no file disappear.
+    The first query keeps, per (folder, rel_path), the current version and
+    its term counts (:class:`CurrentVersionTerms`): a newer version retracts
+    the terms of the one it replaces and adds its own, while a late older
+    version or a copy changes nothing.  Its signed term deltas go to Parquet
+    files.  Follow-on queries sum them per (folder, word) for the counts,
+    and keep per (folder, word) the files holding it (:class:`PostingLists`)
+    for the index.  Every step is keyed state, so a micro-batch costs what
+    it changes, and results are appended to change logs.
     """
     spark = files.sparkSession
-    current = _store(spark, state_dir, "current", CURRENT)
-    terms = _store(spark, state_dir, "terms", TERMS)
-    counts = _store(spark, state_dir, "counts", FOLDER_COUNTS)
-    index = _store(spark, state_dir, "index", FOLDER_INDEX)
-    path = ["folder", "rel_path"]
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        versions = batch.dropDuplicates(["file_id"])
-        best = versions.groupBy(*path).agg(F.max(version_order()).alias("v")).select(
-            *path, F.col("v.modified_at").alias("modified_at"), F.col("v.file_id").alias("file_id")
-        )
-        old_cur = current.read(epoch)
-        o = old_cur.select(*path, F.struct("modified_at", "file_id").alias("o"), F.col("file_id").alias("old_id"),
-                           F.col("is_read").alias("old_read"))
-        changed = best.join(o, path, "left").where(
-            F.col("o").isNull() | (F.struct("modified_at", "file_id") > F.col("o"))
-        )
-        new_files = versions.join(changed.select("file_id"), "file_id", "left_semi").withColumn(
-            "is_read", is_direct_txt() & F.col("readable")
+    use_rocksdb(spark)
+    read = is_direct_txt() & F.col("readable")
+    versions = files.select(
+        "folder",
+        "rel_path",
+        "file_id",
+        "file_name",
+        F.unix_micros("modified_at").alias("modified_us"),
+        read.alias("is_read"),
+        F.when(read, tokens(F.coalesce("content", F.lit("")))).otherwise(F.array().cast("array<string>")).alias(
+            "tokens"
+        ),
+    )
+    deltas_path = os.path.join(state_dir, "deltas")
+    deltas = versions.groupBy("folder", "rel_path").transformWithStateInPandas(
+        CurrentVersionTerms(), TERM_DELTAS, "Append", "None"
+    )
+    query = run_to_files(deltas, deltas_path, state_dir, "deltas", until_done)
+    if "counts" in outputs:
+        counts = _log(spark, state_dir, "counts", FOLDER_COUNTS, ["folder", "word"])
+        query = _counts_from_deltas(
+            spark, deltas_path, TERM_DELTAS, ["folder", "word"], counts, state_dir, until_done
         )
-        new_cur = new_files.select(*path, "modified_at", "file_id", "is_read")
-        old_terms = terms.read(epoch)
-        gone_ids = changed.where(F.col("old_read")).select(F.col("old_id").alias("file_id"))
-        removed = old_terms.join(gone_ids, "file_id", "left_semi")
-        added = (
-            new_files.where("is_read")
-            .select(*path, "file_id", "file_name", F.explode(tokens("content")).alias("word"))
-            .groupBy(*path, "file_id", "file_name", "word")
-            .agg(F.count(F.lit(1)).alias("count"))
+    if "index" in outputs:
+        index = _log(spark, state_dir, "index", FOLDER_INDEX, ["folder", "word"])
+        lists = (
+            spark.readStream.schema(TERM_DELTAS).parquet(deltas_path)
+            .groupBy("folder", "word")
+            .transformWithStateInPandas(PostingLists(), FOLDER_INDEX, "Append", "None")
         )
-        all_terms = old_terms.join(gone_ids, "file_id", "left_anti").unionByName(added)
-        current.write(upsert(old_cur, new_cur, path), epoch + 1)
-        terms.write(all_terms, epoch + 1)
-        touched = added.select("folder", "word").unionByName(removed.select("folder", "word")).distinct()
-        if "counts" in outputs:
-            delta = added.select("folder", "word", "count").unionByName(
-                removed.select("folder", "word", (-F.col("count")).alias("count"))
-            )
-            new_counts = (
-                counts.read(epoch).unionByName(delta).groupBy("folder", "word")
-                .agg(F.sum("count").cast("long").alias("count")).where("count > 0")
-            )
-            counts.write(new_counts, epoch + 1)
-        if "index" in outputs:
-            fresh = postings(
-                all_terms.join(touched, ["folder", "word"], "left_semi").select("folder", "word", "file_name"),
-                "file_name",
-                by=["folder"],
-            )
-            index.write(upsert(index.read(epoch), fresh, ["folder", "word"], deleted=touched), epoch + 1)
-
-    return run_batches(files, handle, state_dir, "append", until_done)
+
+        def handle(batch: DataFrame, epoch: int) -> None:
+            index.write(batch.where(F.size("files") > 0), epoch, deleted=batch.where(F.size("files") == 0))
+
+        query = run_batches(lists, handle, state_dir, "append", until_done, name="index")
+    return query
 
 
 def folder_word_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _store(spark, state_dir, "counts", FOLDER_COUNTS).read()
+    return _log(spark, state_dir, "counts", FOLDER_COUNTS, ["folder", "word"]).read()
 
 
 def folder_index_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _store(spark, state_dir, "index", FOLDER_INDEX).read()
+    return _log(spark, state_dir, "index", FOLDER_INDEX, ["folder", "word"]).read()
 
 
 # ---------------------------------------------------------------- block-delivered files

@@ -1,0 +1,134 @@
+"""Keyed stateful processors for streaming jobs whose state must be revised.
+
+Each processor keeps its per-key state in Spark's state store (a value plus
+a map whose entries are stored one by one, so a large key is never loaded
+as one blob) and emits signed deltas.  Text is tokenized on the JVM before
+the rows reach these processors; Python only counts and compares.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+DELTA_COLUMNS = ["word", "delta"]
+TERM_DELTA_COLUMNS = ["folder", "word", "file_name", "delta"]
+
+
+def _term_frame(rows: list[tuple[str, str, str, int]]) -> pd.DataFrame:
+    cols = list(zip(*rows)) if rows else [[], [], [], []]
+    data = {name: pd.Series(list(col), dtype=object) for name, col in zip(TERM_DELTA_COLUMNS[:3], cols[:3])}
+    data["delta"] = pd.Series(list(cols[3]), dtype="int64")
+    return pd.DataFrame(data)
+
+
+class LatestDeliveryCounts(StatefulProcessor):
+    """Per batch: the rows of its latest delivery, emitted as count deltas.
+
+    A newer delivery retracts every row of the one it replaces; more rows
+    of the current delivery add only row ids not seen before; an older
+    delivery changes nothing.
+    """
+
+    def init(self, handle) -> None:
+        self.delivery = handle.getValueState("delivery", "delivery_no int")
+        self.rows = handle.getMapState("rows", "row_id long", "word string, n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        top = int(pdf["delivery_no"].max())
+        cur = self.delivery.get()[0] if self.delivery.exists() else None
+        words: list[str] = []
+        deltas: list[int] = []
+        fresh = cur is None or top > cur
+        if fresh:
+            if cur is not None:
+                for _, (word, n) in self.rows.iterator():
+                    words.append(word)
+                    deltas.append(-int(n))
+                self.rows.clear()
+            self.delivery.update((top,))
+        if fresh or top == cur:
+            new = pdf[pdf["delivery_no"] == top].drop_duplicates("row_id")
+            for rid, word, n in zip(new["row_id"], new["word"], new["n"]):
+                if fresh or not self.rows.containsKey((int(rid),)):
+                    self.rows.updateValue((int(rid),), (word, int(n)))
+                    words.append(word)
+                    deltas.append(int(n))
+        yield pd.DataFrame({"word": pd.Series(words, dtype=object), "delta": pd.Series(deltas, dtype="int64")})
+
+    def close(self) -> None:
+        pass
+
+
+class CurrentVersionTerms(StatefulProcessor):
+    """Per (folder, rel_path): the current version and its term counts.
+
+    A newer version (latest modified_at, ties to the larger file_id)
+    retracts the terms of the version it replaces and adds its own if it is
+    read; a late older version or a copy changes nothing.
+    """
+
+    def init(self, handle) -> None:
+        self.current = handle.getValueState(
+            "current", "modified_us long, file_id long, is_read boolean, file_name string"
+        )
+        self.terms = handle.getMapState("terms", "word string", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        folder = key[0]
+        pdf = pd.concat(list(rows), ignore_index=True)
+        best = pdf.sort_values(["modified_us", "file_id"]).iloc[-1]
+        order = (int(best["modified_us"]), int(best["file_id"]))
+        out: list[tuple[str, str, str, int]] = []
+        if self.current.exists():
+            old = self.current.get()
+            if order <= (int(old[0]), int(old[1])):
+                yield _term_frame(out)
+                return
+            if old[2]:
+                for (word,), (n,) in self.terms.iterator():
+                    out.append((folder, word, old[3], -int(n)))
+            self.terms.clear()
+        is_read = bool(best["is_read"])
+        if is_read:
+            for word, n in Counter(best["tokens"]).items():
+                self.terms.updateValue((word,), (n,))
+                out.append((folder, word, best["file_name"], n))
+        self.current.update((order[0], order[1], is_read, str(best["file_name"])))
+        yield _term_frame(out)
+
+    def close(self) -> None:
+        pass
+
+
+class PostingLists(StatefulProcessor):
+    """Per (folder, word): occurrences per file; emits the sorted files holding it.
+
+    An empty list means the word left the folder; it is written as a
+    deletion.
+    """
+
+    def init(self, handle) -> None:
+        self.files = handle.getMapState("files", "file_name string", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        for name, delta in pdf.groupby("file_name")["delta"].sum().items():
+            n = (self.files.getValue((name,))[0] if self.files.containsKey((name,)) else 0) + int(delta)
+            if n > 0:
+                self.files.updateValue((name,), (n,))
+            elif self.files.containsKey((name,)):
+                self.files.removeKey((name,))
+        names = sorted((k[0] for k in self.files.keys()), key=lambda s: s.encode("utf-8"))
+        yield pd.DataFrame({
+            "folder": pd.Series([key[0]], dtype=object),
+            "word": pd.Series([key[1]], dtype=object),
+            "files": pd.Series([names], dtype=object),
+        })
+
+    def close(self) -> None:
+        pass
