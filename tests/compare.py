@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with a DuckDB query stating the same result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force in Python."""
+"""Queries without check SQL, checked against brute force in Python."""
 
 import os
 from collections import Counter
@@ -6,7 +6,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from reference import tokens
+from brute_force import tokens
 from textloom.plans import folders, shards, sketches
 
 

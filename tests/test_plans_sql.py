@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it, compared with DuckDB over the
+"""Every job that has check SQL beside it, compared with DuckDB over the
 same tables at sf0.01 and on the small table copy with nulls and repeats."""
 
 import importlib

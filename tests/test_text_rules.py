@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from reference import chunks as ref_chunks
+from brute_force import chunks as ref_chunks
 from textloom.functions.text import clean_entry, split_lines, tokens
 from textloom.operators.chunks import chunk_text, chunk_volume
 from textloom.operators.counts import distinct_count, merge_counts, word_count

@@ -54,7 +54,7 @@ def documents_with_all(pairs: DataFrame, terms: DataFrame, doc_cols: Sequence[st
     distinct query words.  A document matches when the number of distinct
     query words it holds equals the number of query words.  The query words
     come in through a join (broadcast by the optimizer when the term list is
-    small), never through the driver.
+    small), never through the Spark driver.
     """
     hits = pairs.join(terms, "word", "left_semi").groupBy(*doc_cols).agg(F.count(F.lit(1)).alias("_n"))
     n_terms = terms.agg(F.count(F.lit(1))).scalar()

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) used to test the jobs."""
+"""Shared pieces of the DuckDB check SQL used to test the jobs."""
 
 # A token: a maximal run of anything but space, tab, LF, CR, VT and FF.
 TOKEN_RE = r"'[^ \t\n\x0B\f\r]+'"
