@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.operators.blocks import block_chunks, block_tokens, boundary_tokens, latest_blocks
+from textloom.operators.blocks import block_chunks, block_lines, block_tokens, boundary_tokens, latest_blocks
 from textloom.operators.counts import merge_counts, top_k, value_count
 from textloom.plans.shards import format_count_lines
 from textloom.plans.sql_parts import TOKEN_RE
@@ -160,3 +160,21 @@ g AS (SELECT file_name, CASE WHEN is_tail THEN 1 ELSE 0 END AS tail, (e_byte - 1
 SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY first_i)::BIGINT AS chunk_no, chunk,
        octet_length(encode(chunk))::BIGINT AS n_bytes FROM g
 """
+
+
+def blocked_file_line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each exact LF-terminated line of each block-delivered file.
+
+    The line-count job over one large file: lines are rebuilt across block
+    edges (CR, blanks and empty lines kept), never by assembling the file.
+    """
+    return value_count(block_lines(blocks(spark, data_dir)), "line", by=["file_name"])
+
+
+BLOCKED_FILE_LINE_FREQUENCY_SQL = f"""
+WITH {FILE_TEXT_SQL},
+l AS (SELECT file_name, unnest(CASE WHEN text = '' THEN []::VARCHAR[]
+        WHEN suffix(text, chr(10)) THEN string_split(left(text, length(text) - 1), chr(10))
+        ELSE string_split(text, chr(10)) END) AS line FROM ft)
+SELECT file_name, line, count(*) AS count FROM l GROUP BY ALL
+"""
