@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from brute_force import tokens
-from textloom.plans import folders, shards, sketches
+from textloom.plans import folders, sketches
 
 
 def current_read_files(data):

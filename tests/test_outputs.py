@@ -59,3 +59,17 @@ def test_stored_tables_and_upsert(spark, scratch, data_root):
     assert outputs.upsert_file_snapshot(spark, data, snap) == 2
     latest = folders.latest_file_versions(spark, data)
     assert rows_of_spark(read_table_version(latest, snap)) == rows_of_spark(latest)
+
+
+def test_stored_merges_and_refreshes(spark, scratch, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    for store, job in [
+        (outputs.store_merged_index, batches.merge_index_batches),
+        (outputs.refresh_stored_index, batches.refresh_index_with_batches),
+        (outputs.refresh_stored_counts, batches.refresh_counts_with_batches),
+    ]:
+        root = os.path.join(scratch, store.__name__)
+        assert store(spark, data, root) == 1
+        assert store(spark, data, root) == 2
+        want = job(spark, data)
+        assert rows_of_spark(read_table_version(want, root)) == rows_of_spark(want)

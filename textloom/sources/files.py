@@ -19,11 +19,6 @@ from textloom.sources.latest import latest_rows
 PATH_KEY = ["folder", "rel_path"]
 
 
-def version_order() -> Column:
-    """Sort key of the versions of one path: newer modification, then larger id."""
-    return F.struct(F.col("modified_at"), F.col("file_id"))
-
-
 def is_direct_txt() -> Column:
     """True for a direct child (no ``/`` in its path) whose name ends in exactly ``.txt``.
 
