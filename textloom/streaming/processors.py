@@ -8,12 +8,18 @@ the rows reach these processors; Python only counts and compares.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
+# Ship these classes with the job itself, so Python workers on any executor
+# can run them without this package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELTA_COLUMNS = ["word", "delta"]
 TERM_DELTA_COLUMNS = ["folder", "word", "file_name", "delta"]
 
