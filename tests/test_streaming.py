@@ -107,3 +107,26 @@ def test_tables_split_into_arrivals(spark, scratch, data_root):
             pq.write_table(t.slice(i * step, step), os.path.join(src, f"{table}-{i:03d}.parquet"))
             start(stream_table(spark, src, table), state)
         assert rows_of_spark(result(spark, state)) == rows_of_spark(batch(spark.read.parquet(src)))
+
+
+def test_processors_run_without_the_package_on_workers(scratch, data_root):
+    """Workers started outside the repository must still run the keyed processors."""
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from textloom.session import build_session
+        from textloom.plans import streams
+        spark = build_session("local[2]")
+        spark.sparkContext.setCheckpointDir({scratch!r})
+        print("rows", streams.streaming_count_batch_merge(spark, {os.path.join(data_root, "sf0.001")!r}).count())
+    """)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True,
+                          timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "rows" in done.stdout
