@@ -87,9 +87,3 @@ def per_group_grid(groups: DataFrame, values: Column, name: str) -> DataFrame:
     including the empty ones, by left-joining actual figures onto it.
     """
     return groups.select("*", F.explode(values).alias(name))
-
-
-def format_line_index(index: DataFrame, by: Sequence[str] = ("shard_dir",), out_col: str = "out_line") -> DataFrame:
-    """``line`` then a space then each shard id followed by a space: ``a 0 3 ``."""
-    ids = F.array_join(F.transform("shards", lambda s: F.concat(s.cast("string"), F.lit(" "))), "")
-    return index.select(*by, F.concat(F.col("line"), F.lit(" "), ids).alias(out_col))

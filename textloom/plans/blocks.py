@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textloom.operators.blocks import block_chunks, block_lines, block_tokens, boundary_tokens, latest_blocks
 from textloom.operators.counts import merge_counts, top_k, value_count
-from textloom.plans.shards import format_count_lines
+from textloom.sinks.text import count_lines
 from textloom.plans.sql_parts import TOKEN_RE
 from textloom.sources.tables import read_table
 
@@ -115,7 +115,7 @@ SELECT * FROM r WHERE rank <= {TOP_WORDS}
 
 def word_count_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text lines of the word-count job: ``word: count`` per file."""
-    return format_count_lines(blocked_file_word_count(spark, data_dir), "word", by=("file_name",))
+    return count_lines(blocked_file_word_count(spark, data_dir), "word", by=["file_name"])
 
 
 WORD_COUNT_TEXT_LINES_SQL = f"""

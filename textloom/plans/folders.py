@@ -19,6 +19,7 @@ from textloom.operators.index import documents_with_all, inverted_index, word_do
 from textloom.operators.prepare import pack_tokens
 from textloom.operators.tokens import lines, tokenize
 from textloom.plans.sql_parts import CURRENT_FILES, LINES_OF_CONTENT, TOKENS_OF_CONTENT
+from textloom.sinks.text import index_lines
 from textloom.sources.files import PATH_KEY, current_versions, read_files, skip_reason
 from textloom.sources.latest import latest_rows
 from textloom.sources.tables import read_table
@@ -336,13 +337,7 @@ FROM (SELECT folder, file_name, unnest({TOKENS_OF_CONTENT}) AS word FROM rd) GRO
 
 def index_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text lines of the folder index: ``word: [a.txt b.txt ]``."""
-    return format_index_lines(folder_inverted_index(spark, data_dir), by=["folder"])
-
-
-def format_index_lines(index: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``word: [`` then each name followed by a space, then ``]``."""
-    names = F.array_join(F.transform("files", lambda f: F.concat(f, F.lit(" "))), "")
-    return index.select(*by, F.concat(F.col("word"), F.lit(": ["), names, F.lit("]")).alias("line"))
+    return index_lines(folder_inverted_index(spark, data_dir), by=["folder"])
 
 
 INDEX_TEXT_LINES_SQL = f"""

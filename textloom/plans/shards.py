@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from textloom.operators.counts import top_k, value_count
 from textloom.operators.shards import (
     distinct_shard_lines,
-    format_line_index,
     line_masks,
     mask_counts,
     mask_ids,
@@ -25,6 +24,7 @@ from textloom.operators.shards import (
     shard_id_of,
     shard_ids,
 )
+from textloom.sinks.text import line_index_lines
 from textloom.sources.tables import read_table
 
 PREFIX = "english_part_"
@@ -116,7 +116,8 @@ SELECT shard_dir, line, list_sort(list(DISTINCT shard_id)) AS shards FROM sr GRO
 
 def line_index_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text lines of the line index: ``line`` then each id and a space."""
-    return format_line_index(shard_line_index(spark, data_dir))
+    lines = line_index_lines(shard_line_index(spark, data_dir), by=["shard_dir"])
+    return lines.withColumnRenamed("line", "out_line")
 
 
 LINE_INDEX_TEXT_LINES_SQL = f"""
@@ -276,11 +277,6 @@ def line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 LINE_FREQUENCY_SQL = "SELECT shard_dir, file_name, line, count(*) AS count FROM shard_lines GROUP BY ALL"
 
 
-def format_count_lines(counts: DataFrame, key: str, by: tuple[str, ...] = (), out_col: str = "line") -> DataFrame:
-    """``key: count`` text lines, one per entry."""
-    return counts.select(*by, F.concat(F.col(key), F.lit(": "), F.col("count").cast("string")).alias(out_col))
-
-
 def line_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and distinct lines of every line file."""
     freq = line_frequency(spark, data_dir)
