@@ -73,3 +73,13 @@ def test_stored_merges_and_refreshes(spark, scratch, data_root):
         assert store(spark, data, root) == 2
         want = job(spark, data)
         assert rows_of_spark(read_table_version(want, root)) == rows_of_spark(want)
+
+
+def test_command_line_runs_a_job(spark, scratch, data_root):
+    from textloom.__main__ import jobs, main
+
+    assert {"corpus_word_count", "shard_line_index", "streaming_folder_index"} <= set(jobs())
+    out = os.path.join(scratch, "wc")
+    main(["corpus_word_count", os.path.join(data_root, "sf0.001"), out])
+    got = rows_of_spark(spark.read.parquet(out))
+    assert got == rows_of_spark(folders.corpus_word_count(spark, os.path.join(data_root, "sf0.001")))
