@@ -75,14 +75,16 @@ class CurrentVersionTerms(StatefulProcessor):
 
     A newer version (latest modified_at, ties to the larger file_id)
     retracts the terms of the version it replaces and adds its own if it is
-    read; a late older version or a copy changes nothing.
+    read; a late older version or a copy changes nothing.  A file's term
+    counts are bounded by the file itself (which fits in one row), so they
+    are kept as one state value: one state call per file, not per word.
     """
 
     def init(self, handle) -> None:
         self.current = handle.getValueState(
-            "current", "modified_us long, file_id long, is_read boolean, file_name string"
+            "current",
+            "modified_us long, file_id long, is_read boolean, file_name string, words array<string>, ns array<long>",
         )
-        self.terms = handle.getMapState("terms", "word string", "n long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         folder = key[0]
@@ -96,15 +98,13 @@ class CurrentVersionTerms(StatefulProcessor):
                 yield _term_frame(out)
                 return
             if old[2]:
-                for (word,), (n,) in self.terms.iterator():
-                    out.append((folder, word, old[3], -int(n)))
-            self.terms.clear()
+                out += [(folder, w, old[3], -int(n)) for w, n in zip(old[4], old[5])]
         is_read = bool(best["is_read"])
-        if is_read:
-            for word, n in Counter(best["tokens"]).items():
-                self.terms.updateValue((word,), (n,))
-                out.append((folder, word, best["file_name"], n))
-        self.current.update((order[0], order[1], is_read, str(best["file_name"])))
+        counts = Counter(best["tokens"]) if is_read else Counter()
+        out += [(folder, w, best["file_name"], n) for w, n in counts.items()]
+        self.current.update(
+            (order[0], order[1], is_read, str(best["file_name"]), list(counts.keys()), [int(n) for n in counts.values()])
+        )
         yield _term_frame(out)
 
     def close(self) -> None:
@@ -124,10 +124,11 @@ class PostingLists(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
         for name, delta in pdf.groupby("file_name")["delta"].sum().items():
-            n = (self.files.getValue((name,))[0] if self.files.containsKey((name,)) else 0) + int(delta)
+            held = self.files.getValue((name,))
+            n = (held[0] if held is not None else 0) + int(delta)
             if n > 0:
                 self.files.updateValue((name,), (n,))
-            elif self.files.containsKey((name,)):
+            elif held is not None:
                 self.files.removeKey((name,))
         names = sorted((k[0] for k in self.files.keys()), key=lambda s: s.encode("utf-8"))
         yield pd.DataFrame({
