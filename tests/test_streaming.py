@@ -130,3 +130,45 @@ def test_processors_run_without_the_package_on_workers(scratch, data_root):
                           timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "rows" in done.stdout
+
+
+BLOCK_SCHEMA = pa.schema([("block_id", pa.int64()), ("file_name", pa.string()), ("block_no", pa.int32()),
+                          ("byte_offset", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
+                          ("block", pa.binary())])
+
+
+def test_block_counts_hold_edges_until_neighbours_arrive(spark, scratch):
+    import random
+    from collections import Counter
+
+    from brute_force import tokens
+
+    size = 8
+    # Made-up file texts; multi-byte characters and long words cross block edges.
+    # Every file ends in a block shorter than ``size``, which is how a stream
+    # learns that a file is complete.
+    texts = {"a.txt": "red green extraordinarily blue\nжжж €€ the end", "b.txt": "x" * 30, "c.txt": "one two !"}
+    rnd = random.Random(2)
+    rows, bid = [], 0
+    for name, text in texts.items():
+        data = text.encode()
+        for no in range((len(data) + size - 1) // size):
+            bid += 1
+            row = dict(block_id=bid, file_name=name, block_no=no, byte_offset=no * size,
+                       received_at=T0 + timedelta(minutes=rnd.randint(0, 100)), block=data[no * size:(no + 1) * size])
+            rows.append(row)
+            if rnd.random() < 0.3:
+                rows.append(dict(row))
+    # An older, different delivery of block 0 of a.txt arrives last; it must not count.
+    rows.append(dict(block_id=999, file_name="a.txt", block_no=0, byte_offset=0, received_at=T0 - timedelta(days=1),
+                     block=b"zzzzzzzz"))
+    rnd.shuffle(rows)
+    src, state = os.path.join(scratch, "src"), os.path.join(scratch, "state")
+    os.makedirs(src)
+    step = (len(rows) + 3) // 4
+    for i in range(4):
+        arrive(src, "file_blocks", i, rows[i * step:(i + 1) * step], BLOCK_SCHEMA)
+        jobs.start_block_word_count(stream_table(spark, src, "file_blocks"), state, block_bytes=size)
+    got = {(r.file_name, r.word): r["count"] for r in jobs.block_word_count_result(spark, state).collect()}
+    want = Counter((n, w) for n, t in texts.items() for w in tokens(t))
+    assert got == dict(want)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textloom.functions.text import tokens
-from textloom.operators.blocks import complete_edge_tokens, inner_token_counts, split_tokens
+from textloom.operators.blocks import block_parts, complete_edge_tokens
 from textloom.operators.prepare import square
 from textloom.operators.shards import shard_id_of
 from textloom.sources.files import is_direct_txt
-from textloom.streaming.processors import CurrentVersionTerms, LatestDeliveryCounts, PostingLists
+from textloom.streaming.processors import BlockWinner, CurrentVersionTerms, LatestDeliveryCounts, PostingLists
 from textloom.streaming.runner import ensure_folder, run_batches, run_to_files, use_rocksdb
 from textloom.operators.shards import line_masks, mask_ids
 from textloom.streaming.store import ChangeLog, TableStore, upsert
@@ -216,7 +216,7 @@ def start_folder_jobs(
         "rel_path",
         "file_id",
         "file_name",
-        F.unix_micros("modified_at").alias("modified_us"),
+        F.unix_micros(F.col("modified_at").cast("timestamp")).alias("modified_us"),
         read.alias("is_read"),
         F.when(read, tokens(F.coalesce("content", F.lit("")))).otherwise(F.array().cast("array<string>")).alias(
             "tokens"
@@ -257,12 +257,15 @@ def folder_index_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- block-delivered files
 
-BLOCKS = (
-    "file_name string, block_no bigint, received_at timestamp, block_id bigint, "
+FRAGMENTS = (
+    "file_name string, block_no bigint, received_us bigint, block_id bigint, "
     "has_sep boolean, head string, tail string, n_bytes bigint"
 )
-INNER = "file_name string, block_no bigint, word string, count bigint"
 FILE_COUNTS = "file_name string, word string, count bigint"
+BLOCK_DELTAS = (
+    "kind int, file_name string, block_no bigint, word string, delta bigint, received_us bigint, "
+    "block_id bigint, has_sep boolean, head string, tail string, n_bytes bigint"
+)
 
 
 def start_block_word_count(
@@ -270,44 +273,61 @@ def start_block_word_count(
 ) -> StreamingQuery:
     """Word counts of large files whose blocks arrive in any order.
 
-    State per block: its winning delivery (latest ``received_at``, ties to
-    the larger ``block_id``), the counts of tokens wholly inside it, and the
-    fragments at its edges.  A repeated or older delivery changes nothing; a
-    newer one replaces the block's counts and fragments.  For every file a
-    micro-batch touches, edge tokens are rebuilt from the stored fragments,
-    counting only runs whose blocks have all arrived, so a word cut by an
-    edge counts once, whole, whichever half arrives first.
+    1. Keyed by block (:class:`BlockWinner`): the winning delivery and the
+       counts of tokens wholly inside it; a repeated or older delivery
+       changes nothing, a newer one retracts the old counts.  Count deltas
+       and edge fragments go to Parquet files.
+    2. The count deltas are summed per (file, word) in the state store and
+       appended to a change log: O(change) per micro-batch.
+    3. The edge fragments (a few bytes per block) are upserted into a
+       fragment table; for every file a micro-batch touches, edge tokens are
+       rebuilt from them, counting only runs whose blocks have all arrived,
+       so a word cut by an edge counts once, whole, whichever half came
+       first.
+
+    The result adds the inner counts and the edge counts.
     """
     spark = blocks.sparkSession
-    kept = _store(spark, state_dir, "blocks", BLOCKS)
-    inner = _store(spark, state_dir, "inner", INNER)
-    counts = _store(spark, state_dir, "counts", FILE_COUNTS)
+    use_rocksdb(spark)
+    received_us = F.unix_micros(F.col("received_at").cast("timestamp"))
+    parts = block_parts(blocks).withColumn("received_us", received_us).drop("received_at")
+    deltas_path = os.path.join(state_dir, "deltas")
+    deltas = parts.groupBy("file_name", "block_no").transformWithStateInPandas(
+        BlockWinner(), BLOCK_DELTAS, "Append", "None"
+    )
+    run_to_files(deltas, deltas_path, state_dir, "deltas", until_done)
+    ensure_folder(spark, deltas_path)
+    stream = spark.readStream.schema(BLOCK_DELTAS).parquet(deltas_path)
+    inner = _log(spark, state_dir, "inner", FILE_COUNTS, ["file_name", "word"])
+    totals = (
+        stream.where("kind = 0").groupBy("file_name", "word").agg(F.sum("delta").cast("long").alias("count"))
+    )
+    run_batches(
+        totals,
+        lambda b, e: inner.write(b.where("count > 0"), e, deleted=b.where("count <= 0")),
+        state_dir, "update", until_done, name="inner",
+    )
+    kept = _store(spark, state_dir, "fragments", FRAGMENTS)
+    edges = _store(spark, state_dir, "edges", FILE_COUNTS)
     key = ["file_name", "block_no"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        mb = batch.dropDuplicates(["block_id"]).withColumn("block_no", F.col("block_no").cast("long"))
-        win = mb.groupBy(*key).agg(F.max(F.struct("received_at", "block_id")).alias("v"))
-        old = kept.read(epoch)
-        o = old.select(*key, F.struct("received_at", "block_id").alias("o"))
-        changed_ids = win.join(o, key, "left").where(F.col("o").isNull() | (F.col("v") > F.col("o")))
-        changed = mb.join(changed_ids.select(F.col("v.block_id").alias("block_id")), "block_id", "left_semi")
-        fresh = changed.select(*key, "received_at", "block_id").join(split_tokens(changed), key)
-        all_blocks = upsert(old, fresh, key)
-        all_inner = inner.read(epoch).join(fresh.select(*key), key, "left_anti").unionByName(inner_token_counts(changed))
-        touched = fresh.select("file_name").distinct()
-        edge = complete_edge_tokens(all_blocks.join(touched, "file_name", "left_semi"), block_bytes)
-        per_file = (
-            all_inner.join(touched, "file_name", "left_semi").select("file_name", "word", "count")
-            .unionByName(edge.select("file_name", "word", F.lit(1).cast("long").alias("count")))
-            .groupBy("file_name", "word").agg(F.sum("count").cast("long").alias("count"))
-        )
-        new_counts = counts.read(epoch).join(touched, "file_name", "left_anti").unionByName(per_file)
-        kept.write(all_blocks, epoch + 1)
-        inner.write(all_inner, epoch + 1)
-        counts.write(new_counts, epoch + 1)
+        new = batch.select(*[f.split()[0] for f in FRAGMENTS.split(", ")])
+        both = kept.read(epoch).unionByName(new)
+        win = both.groupBy(*key).agg(F.max(F.struct("received_us", "block_id")).alias("v"))
+        merged = both.join(win, key).where(F.struct("received_us", "block_id") == F.col("v")).drop("v")
+        merged = merged.dropDuplicates(key)
+        touched = new.select("file_name").distinct()
+        edge = complete_edge_tokens(merged.join(touched, "file_name", "left_semi"), block_bytes)
+        fresh = edge.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("count"))
+        kept.write(merged, epoch + 1)
+        edges.write(edges.read(epoch).join(touched, "file_name", "left_anti").unionByName(fresh), epoch + 1)
 
-    return run_batches(blocks, handle, state_dir, "append", until_done)
+    return run_batches(stream.where("kind = 1"), handle, state_dir, "append", until_done, name="edges")
 
 
 def block_word_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _store(spark, state_dir, "counts", FILE_COUNTS).read()
+    inner = _log(spark, state_dir, "inner", FILE_COUNTS, ["file_name", "word"]).read()
+    edges = _store(spark, state_dir, "edges", FILE_COUNTS).read()
+    total = inner.unionByName(edges).groupBy("file_name", "word").agg(F.sum("count").cast("long").alias("count"))
+    return total.where("count > 0")

@@ -139,3 +139,54 @@ class PostingLists(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+BLOCK_OUT_COLUMNS = [
+    "kind", "file_name", "block_no", "word", "delta", "received_us", "block_id", "has_sep", "head", "tail", "n_bytes",
+]
+
+
+class BlockWinner(StatefulProcessor):
+    """Per (file_name, block_no): the winning delivery and its inner token counts.
+
+    The latest ``received_at`` wins, ties to the larger ``block_id``; a
+    repeated or older delivery changes nothing.  A newer delivery retracts
+    the old inner counts, adds its own (kind 0 rows) and passes on its edge
+    fragments (one kind 1 row).  A block's counts are bounded by the block,
+    so they are one state value.
+    """
+
+    def init(self, handle) -> None:
+        self.winner = handle.getValueState(
+            "winner", "received_us long, block_id long, words array<string>, ns array<long>"
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        file_name, block_no = key[0], int(key[1])
+        pdf = pd.concat(list(rows), ignore_index=True)
+        best = pdf.sort_values(["received_us", "block_id"]).iloc[-1]
+        order = (int(best["received_us"]), int(best["block_id"]))
+        out: list[tuple] = []
+        if self.winner.exists():
+            old = self.winner.get()
+            if order <= (int(old[0]), int(old[1])):
+                yield _block_frame(out)
+                return
+            out += [(0, file_name, block_no, w, -int(n), None, None, None, None, None, None) for w, n in zip(old[2], old[3])]
+        counts = Counter(best["words"])
+        out += [(0, file_name, block_no, w, int(n), None, None, None, None, None, None) for w, n in counts.items()]
+        out.append((1, file_name, block_no, None, None, order[0], order[1], bool(best["has_sep"]),
+                    best["head"], best["tail"], int(best["n_bytes"])))
+        self.winner.update((order[0], order[1], list(counts.keys()), [int(n) for n in counts.values()]))
+        yield _block_frame(out)
+
+    def close(self) -> None:
+        pass
+
+
+def _block_frame(rows: list[tuple]) -> pd.DataFrame:
+    cols = list(zip(*rows)) if rows else [[] for _ in BLOCK_OUT_COLUMNS]
+    types = ["int32", object, "int64", object, "Int64", "Int64", "Int64", object, object, object, "Int64"]
+    return pd.DataFrame({
+        name: pd.Series(list(col), dtype=t) for name, col, t in zip(BLOCK_OUT_COLUMNS, cols, types)
+    })
