@@ -83,3 +83,13 @@ def test_command_line_runs_a_job(spark, scratch, data_root):
     main(["corpus_word_count", os.path.join(data_root, "sf0.001"), out])
     got = rows_of_spark(spark.read.parquet(out))
     assert got == rows_of_spark(folders.corpus_word_count(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_missing_input_fails_fast(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    missing = os.path.join(scratch, "no-such-folder")
+    for job in (blocks.blocked_file_word_count, folders.folder_inverted_index, shards.shard_line_index):
+        with pytest.raises(AnalysisException):
+            job(spark, missing).collect()
