@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,10 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    # Local mode runs every task on this machine, so a local folder is
-    # shared storage here; it is set once for the session.
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="textloom-"))
     return sc.getCheckpointDir()
 
