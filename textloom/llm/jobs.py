@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe
+from textloom.llm import bpe, exact, packing, simhash
 from textloom.sources.tables import read_table
 
 
@@ -31,3 +31,37 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints over three-word shingles are linked
+    by at most two differing bits."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of every group of equal texts."""
+    found = exact.exact_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "keep_id",
+        "group_size",
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 2,048 tokens."""
+    tokenizer = packing.Tokenizer.load(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer, window=2048, end_id=1)
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.octet_length("tokens") / 4).cast("long").alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
