@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe, exact, packing, simhash
+from textloom.llm import bpe, exact, packing, simhash, toxicity
 from textloom.sources.tables import read_table
 
 
@@ -65,3 +65,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, from a model that never saw the labels
+    of the third of the documents that is held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = toxicity.score_documents(docs, toxicity.train_on(docs, labels, ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.REJECT_AT).cast("int").alias("predicted"))
