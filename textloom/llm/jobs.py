@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe, exact, packing, simhash, toxicity
+from textloom.llm import bpe, exact, packing, secrets, simhash, toxicity
 from textloom.sources.tables import read_table
 
 
@@ -67,10 +67,39 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """True for the third of all documents whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    return toxicity.train_on(docs, labels, ~held_out())
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, from a model that never saw the labels
     of the third of the documents that is held out."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    scored = toxicity.score_documents(docs, toxicity.train_on(docs, labels, ~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.REJECT_AT).cast("int").alias("predicted"))
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxicity.REJECT_AT).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials found in every document, by pattern and by a trained network."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.train(*secrets.labelled_findings(docs)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda s: s.kind == kind)).cast("long")
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("findings", lambda s: s.kind != "learned")), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -234,3 +235,14 @@ def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: st
     counts as toxic.  Null and empty texts have no words and score low."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(docs, lambda texts: [shared.value.scores(texts)], "score double", key, text)
+
+
+def without_toxic(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below :data:`REJECT_AT`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.scores(texts.tolist()))
+
+    return docs.where(score(F.coalesce(F.col(text), F.lit(""))) < REJECT_AT)
