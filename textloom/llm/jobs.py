@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe, exact, packing, secrets, simhash, toxicity
+from textloom.llm import bpe, exact, packing, secrets, simhash, toxicity, warc
+from textloom.session import new_run_dir
 from textloom.sources.tables import read_table
 
 
@@ -103,3 +104,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("findings", lambda s: s.kind != "learned")), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back and return a row per record."""
+    pages = warc.with_revisits(read_table(spark, data_dir, "pages"), least_bytes=100)
+    archives = warc.write_archives(pages, new_run_dir(spark, "archives"))
+    return warc.read_records(warc.locate_records(archives)).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
