@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe, exact, packing, secrets, simhash, toxicity, warc
+from textloom.llm import bpe, chat, exact, packing, quality, secrets, simhash, toxicity, warc, webtext
 from textloom.session import new_run_dir
 from textloom.sources.tables import read_table
 
@@ -117,3 +117,30 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements of every document and the verdict of the current quality policy."""
+    ledger = quality.ledger(read_table(spark, data_dir, "documents"))
+    return ledger.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        quality.fails(quality.POLICIES["base"]).alias("base_failed"),
+        (~quality.fails(quality.POLICIES["v1"])).alias("kept"),
+        "failed",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = webtext.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training dialogue for each of its speakers."""
+    return chat.perspectives(read_table(spark, data_dir, "conversations"))
