@@ -315,18 +315,24 @@ class Vocabulary:
         return _CODERS[self.digest]
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """(key, ids, offsets): each whole text's token ids, and where each token
-    starts in the text's UTF-8 bytes.  A null or empty text has no tokens."""
+    starts in the text's UTF-8 bytes.  A null or empty text has no tokens.
+
+    ``decoded`` adds ``bytes``, what the ids decode to, in the same pass: a
+    check of the round trip without moving the ids again.
+    """
 
     def work(texts: list[str]) -> list[pa.Array]:
-        made = vocabulary.coder().encode(texts)
+        coder = vocabulary.coder()
+        made = coder.encode(texts)
         total = np.cumsum(made.byte_length, dtype=np.int64) - made.byte_length
         first = np.append(total, 0)[made.bounds[:-1]]
         offsets = total - np.repeat(first, np.diff(made.bounds))
-        return [lists(made.ids, made.bounds), lists(offsets.astype(np.int32), made.bounds)]
+        columns = [lists(made.ids, made.bounds), lists(offsets.astype(np.int32), made.bounds)]
+        return [*columns, pa.array([coder.decode_bytes(made.of(i)) for i in range(len(texts))], pa.binary())] if decoded else columns
 
-    return map_texts(docs, work, "ids array<int>, offsets array<int>", key, text)
+    return map_texts(docs, work, "ids array<int>, offsets array<int>" + ", bytes binary" * decoded, key, text)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", out: str = "bytes") -> DataFrame:

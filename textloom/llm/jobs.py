@@ -25,8 +25,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary, decode the ids
     again, and return the token count and digests of both results."""
     words = bpe.Vocabulary.load(spark, _tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), words)
-    return bpe.decode_documents(encoded, words).select(
+    return bpe.encode_documents(read_table(spark, data_dir, "documents"), words, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
