@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textloom.llm import fuse
-from textloom.llm.staging import staged
+from textloom.llm.staging import rows_with, staged
 
 KEYS_PER_FILTER = 4096
 
@@ -94,7 +94,8 @@ def _same_bytes(pairs: DataFrame, texts: DataFrame, key: str, text: str) -> Data
     groups of thousands of copies cost no more than two texts.
     """
     ends = pairs.select("digest", F.explode(F.array("first", "seen")).alias(key))
-    found = texts.select(key, F.col(text).alias("_text")).join(staged(ends, "exact"), key).select("digest", normalized("_text").alias("_text"))
+    found = rows_with(texts.select(key, F.col(text).alias("_text")), staged(ends, "exact"), key)
+    found = found.select("digest", normalized("_text").alias("_text"))
     found = found.where(F.unhex(F.sha2("_text", 256)) == F.col("digest"))  # where rows share a key, only the one meant
     return found.groupBy("digest").agg((F.min("_text") == F.max("_text")).alias("same")).where("same").select("digest")
 
