@@ -145,9 +145,9 @@ def test_block_counts_hold_edges_until_neighbours_arrive(spark, scratch):
 
     size = 8
     # Made-up file texts; multi-byte characters and long words cross block edges.
-    # Every file ends in a block shorter than ``size``, which is how a stream
-    # learns that a file is complete.
-    texts = {"a.txt": "red green extraordinarily blue\nжжж €€ the end", "b.txt": "x" * 30, "c.txt": "one two !"}
+    # Two files fill their last block exactly.
+    texts = {"a.txt": "red green extraordinarily blue\nжжж €€ the end", "b.txt": "x" * 30, "c.txt": "one two !",
+             "one.txt": "full blk", "two.txt": "ab cdefg hij klm"}
     rnd = random.Random(2)
     rows, bid = [], 0
     for name, text in texts.items():
@@ -168,7 +168,7 @@ def test_block_counts_hold_edges_until_neighbours_arrive(spark, scratch):
     step = (len(rows) + 3) // 4
     for i in range(4):
         arrive(src, "file_blocks", i, rows[i * step:(i + 1) * step], BLOCK_SCHEMA)
-        jobs.start_block_word_count(stream_table(spark, src, "file_blocks"), state, block_bytes=size)
+        jobs.start_block_word_count(stream_table(spark, src, "file_blocks"), state)
     got = {(r.file_name, r.word): r["count"] for r in jobs.block_word_count_result(spark, state).collect()}
     want = Counter((n, w) for n, t in texts.items() for w in tokens(t))
     assert got == dict(want)

@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.operators.blocks import block_chunks, block_lines, block_tokens, boundary_tokens, latest_blocks
-from textloom.operators.counts import merge_counts, top_k, value_count
+from textloom.operators.blocks import (
+    block_chunks,
+    block_line_counts,
+    block_word_counts,
+    block_word_pairs,
+    boundary_tokens,
+    latest_blocks,
+)
+from textloom.operators.counts import merge_counts, top_k
 from textloom.sinks.text import count_lines
 from textloom.plans.sql_parts import TOKEN_RE
 from textloom.sources.tables import read_table
@@ -34,7 +41,7 @@ def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_file_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each exact token of each block-delivered file."""
-    return value_count(block_tokens(blocks(spark, data_dir)), "word", by=["file_name"])
+    return block_word_counts(blocks(spark, data_dir))
 
 
 BLOCKED_FILE_WORD_COUNT_SQL = f"""
@@ -75,11 +82,13 @@ SELECT file_name, coalesce(len(list_distinct(regexp_extract_all(text, {TOKEN_RE}
 def blocked_file_volume(spark: SparkSession, data_dir: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Blocks, exact bytes and the blocks-times-block-size MiB estimate per file.
 
-    Only the block lengths are needed, never their text.
+    Only the block lengths leave the scan, never their bytes.
     """
-    lb = latest_blocks(read_table(spark, data_dir, "file_blocks"))
-    agg = lb.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_blocks"), F.sum(F.octet_length("block")).cast("long").alias("n_bytes")
+    sizes = read_table(spark, data_dir, "file_blocks").select(
+        "file_name", "block_no", "received_at", "block_id", F.octet_length("block").alias("size")
+    )
+    agg = latest_blocks(sizes).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_blocks"), F.sum("size").cast("long").alias("n_bytes")
     )
     return agg.withColumn("est_mib", F.floor(F.col("n_blocks") * block_bytes / F.lit(1048576)).cast("long"))
 
@@ -168,7 +177,7 @@ def blocked_file_line_frequency(spark: SparkSession, data_dir: str) -> DataFrame
     The line-count job over one large file: lines are rebuilt across block
     edges (CR, blanks and empty lines kept), never by assembling the file.
     """
-    return value_count(block_lines(blocks(spark, data_dir)), "line", by=["file_name"])
+    return block_line_counts(blocks(spark, data_dir))
 
 
 BLOCKED_FILE_LINE_FREQUENCY_SQL = f"""
@@ -178,3 +187,16 @@ l AS (SELECT file_name, unnest(CASE WHEN text = '' THEN []::VARCHAR[]
         ELSE string_split(text, chr(10)) END) AS line FROM ft)
 SELECT file_name, line, count(*) AS count FROM l GROUP BY ALL
 """
+
+
+def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each pair of neighbouring words in each block-delivered file."""
+    return block_word_pairs(blocks(spark, data_dir))
+
+
+WORD_PAIR_COUNT_SQL = f"""
+WITH {FILE_TEXT_SQL},
+t AS (SELECT file_name, regexp_extract_all(text, {TOKEN_RE}) AS ts FROM ft),
+p AS (SELECT file_name, unnest(ts[:-2]) AS word, unnest(ts[2:]) AS next_word FROM t WHERE len(ts) > 1)
+SELECT file_name, word, next_word, count(*) AS count FROM p GROUP BY ALL
+"""

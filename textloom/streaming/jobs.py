@@ -23,11 +23,7 @@ from textloom.sources.files import is_direct_txt
 from textloom.streaming.processors import BlockWinner, CurrentVersionTerms, LatestDeliveryCounts, PostingLists
 from textloom.streaming.runner import ensure_folder, run_batches, run_to_files, use_rocksdb
 from textloom.operators.shards import line_masks, mask_ids
-from textloom.streaming.store import ChangeLog, TableStore, upsert
-
-
-def _store(spark: SparkSession, state_dir: str, name: str, schema: str) -> TableStore:
-    return TableStore(spark, os.path.join(state_dir, name), schema)
+from textloom.streaming.store import ChangeLog
 
 
 # ---------------------------------------------------------------- square totals
@@ -163,11 +159,13 @@ def start_hourly_ingest_volume(files: DataFrame, state_dir: str, until_done: boo
 
     Copies fold through streaming de-duplication on ``file_id``; the hourly
     totals are a stateful aggregation without a watermark, so a version that
-    arrives late still counts in its own hour, and every micro-batch appends
-    the hours it changed to the result log.
+    arrives late still counts in its own hour.  An hour is published once a
+    row of a later one has been read, and again when a late row changes it;
+    until then its row waits in a log of its own.
     """
     spark = files.sparkSession
     out = _log(spark, state_dir, "hours", HOURS, ["window_start"])
+    open_hour = _log(spark, state_dir, "open_hour", HOURS, ["window_start"])
     agg = (
         files.select("file_id", "ingested_at", "readable", "size_bytes")
         .dropDuplicates(["file_id"])
@@ -180,11 +178,23 @@ def start_hourly_ingest_volume(files: DataFrame, state_dir: str, until_done: boo
         .select(F.col("w.start").alias("window_start"), "n_versions", "n_unreadable", "n_bytes")
     )
 
-    return run_batches(agg, lambda batch, epoch: out.write(batch, epoch), state_dir, "update", until_done)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        # At most one hour is open; fetching it frees its log for writing.
+        waiting = spark.createDataFrame(open_hour.read().collect(), batch.schema)
+        rows = batch.unionByName(waiting.join(batch.select("window_start"), "window_start", "left_anti"))
+        newest = rows.agg(F.max("window_start")).first()[0]
+        complete = rows.where(F.col("window_start") < F.lit(newest))
+        out.write(complete, epoch)
+        open_hour.write(rows.where(F.col("window_start") == F.lit(newest)), epoch, deleted=complete)
+
+    return run_batches(agg, handle, state_dir, "update", until_done)
 
 
-def hourly_ingest_volume_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _log(spark, state_dir, "hours", HOURS, ["window_start"]).read()
+def hourly_ingest_volume_result(spark: SparkSession, state_dir: str, ended: bool = True) -> DataFrame:
+    """The published hours; once the input has ended, the last one too."""
+    done = _log(spark, state_dir, "hours", HOURS, ["window_start"]).read()
+    last = _log(spark, state_dir, "open_hour", HOURS, ["window_start"]).read()
+    return done.unionByName(last.join(done, "window_start", "left_anti")) if ended else done
 
 
 # ---------------------------------------------------------------- folder word counts and index
@@ -268,9 +278,7 @@ BLOCK_DELTAS = (
 )
 
 
-def start_block_word_count(
-    blocks: DataFrame, state_dir: str, block_bytes: int = 16384, until_done: bool = True
-) -> StreamingQuery:
+def start_block_word_count(blocks: DataFrame, state_dir: str, until_done: bool = True) -> StreamingQuery:
     """Word counts of large files whose blocks arrive in any order.
 
     1. Keyed by block (:class:`BlockWinner`): the winning delivery and the
@@ -279,13 +287,12 @@ def start_block_word_count(
        and edge fragments go to Parquet files.
     2. The count deltas are summed per (file, word) in the state store and
        appended to a change log: O(change) per micro-batch.
-    3. The edge fragments (a few bytes per block) are upserted into a
-       fragment table; for every file a micro-batch touches, edge tokens are
-       rebuilt from them, counting only runs whose blocks have all arrived,
-       so a word cut by an edge counts once, whole, whichever half came
-       first.
+    3. The edge fragments (a few bytes per block) are appended to a change
+       log of their own.
 
-    The result adds the inner counts and the edge counts.
+    The result adds the inner counts and the edge tokens, which are joined
+    from the fragments when it is read: a word cut by an edge counts once,
+    whole, whichever half came first.
     """
     spark = blocks.sparkSession
     use_rocksdb(spark)
@@ -307,27 +314,19 @@ def start_block_word_count(
         lambda b, e: inner.write(b.where("count > 0"), e, deleted=b.where("count <= 0")),
         state_dir, "update", until_done, name="inner",
     )
-    kept = _store(spark, state_dir, "fragments", FRAGMENTS)
-    edges = _store(spark, state_dir, "edges", FILE_COUNTS)
-    key = ["file_name", "block_no"]
+    kept = _log(spark, state_dir, "fragments", FRAGMENTS, ["file_name", "block_no"])
+    rest = [f.split()[0] for f in FRAGMENTS.split(", ")][2:]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = batch.select(*[f.split()[0] for f in FRAGMENTS.split(", ")])
-        both = kept.read(epoch).unionByName(new)
-        win = both.groupBy(*key).agg(F.max(F.struct("received_us", "block_id")).alias("v"))
-        merged = both.join(win, key).where(F.struct("received_us", "block_id") == F.col("v")).drop("v")
-        merged = merged.dropDuplicates(key)
-        touched = new.select("file_name").distinct()
-        edge = complete_edge_tokens(merged.join(touched, "file_name", "left_semi"), block_bytes)
-        fresh = edge.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("count"))
-        kept.write(merged, epoch + 1)
-        edges.write(edges.read(epoch).join(touched, "file_name", "left_anti").unionByName(fresh), epoch + 1)
+        newest = batch.groupBy("file_name", "block_no").agg(F.max(F.struct(*rest)).alias("v"))
+        kept.write(newest.select("file_name", "block_no", "v.*"), epoch)
 
     return run_batches(stream.where("kind = 1"), handle, state_dir, "append", until_done, name="edges")
 
 
 def block_word_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Counts over the blocks that have arrived.  A word at a gap is held back."""
     inner = _log(spark, state_dir, "inner", FILE_COUNTS, ["file_name", "word"]).read()
-    edges = _store(spark, state_dir, "edges", FILE_COUNTS).read()
+    edges = complete_edge_tokens(_log(spark, state_dir, "fragments", FRAGMENTS, ["file_name", "block_no"]).read())
     total = inner.unionByName(edges).groupBy("file_name", "word").agg(F.sum("count").cast("long").alias("count"))
     return total.where("count > 0")

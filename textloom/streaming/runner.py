@@ -8,20 +8,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from textloom.sources.tables import table_path
+
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` arriving in ``data_dir``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` are picked up as
-    they appear; the schema is taken from the table as it is now.
+    A table stored as a folder ``<name>.parquet`` is read from that folder.
+    Otherwise files named ``<name>.parquet`` or ``<name>-*.parquet`` are picked
+    up as they appear.  The schema is taken from the table as it is now.
     """
-    probe = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
-    reader = spark.readStream.schema(probe.schema).option("pathGlobFilter", f"{name}*.parquet")
+    path, only = table_path(data_dir, name), {}
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(folder):
+        path, only = data_dir, {"pathGlobFilter": f"{{{name}.parquet,{name}-*.parquet}}"}
+    schema = spark.read.options(**only).parquet(path).schema
+    reader = spark.readStream.schema(schema).options(**only)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
