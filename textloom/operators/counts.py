@@ -40,11 +40,6 @@ def merge_counts(*counts: DataFrame, key: str = "word") -> DataFrame:
     return union.groupBy(key).agg(F.sum("count").cast("long").alias("count"))
 
 
-# Largest k for which Spark inserts a map-side per-group limit below a
-# row_number window (spark.sql.optimizer.windowGroupLimitThreshold).
-GROUP_LIMIT_THRESHOLD = 1000
-
-
 def top_k(
     df: DataFrame,
     by: Sequence[str],
@@ -55,19 +50,14 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each ``by`` group under ``order``, with ``rank`` 1..k.
 
-    For ``k`` up to the group-limit threshold, the optimizer places a partial
-    per-group limit in every map task before the shuffle, so a hot group
-    sends at most ``k`` rows per task and the final window sorts at most
-    ``k`` times the number of tasks.  Beyond it, the group is first split by
-    a hash of ``key`` into ``salt_buckets`` parts that each keep their own
-    top ``k``; the true top ``k`` is always among those candidates.
+    Each group is first split by a hash of ``key`` into ``salt_buckets`` parts
+    that keep their own top ``k``, so no task ever sorts a whole hot group;
+    the true top ``k`` is always among those candidates.
     ``order`` must be a total order (break ties on ``key``) for ranks to be
     deterministic.
     """
-    cand = df
-    if k > GROUP_LIMIT_THRESHOLD:
-        salt = F.pmod(F.xxhash64(F.col(key)), F.lit(salt_buckets))
-        w1 = Window.partitionBy(*by, salt.alias("_salt")).orderBy(*order)
-        cand = df.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r")
+    salt = F.pmod(F.xxhash64(F.col(key)), F.lit(salt_buckets))
+    w1 = Window.partitionBy(*by, salt).orderBy(*order)
+    cand = df.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r")
     w2 = Window.partitionBy(*by).orderBy(*order)
     return cand.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)

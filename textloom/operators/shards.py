@@ -15,26 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+MASK_BITS = 63  # shards that a signed 64-bit mask can tell apart
+
+
 def shard_id_of(file_name: str | Column, prefix: str, n: int) -> Column:
     """The shard id encoded in ``file_name`` (``<prefix><i>.txt``, ``i`` decimal
     without leading zeros, ``0 <= i < n``), or null for any other name.
 
-    The ``n`` valid names are known in advance, so the id is the name's
-    position in that literal list: one lookup per row, no regular
-    expression.  Very large shard counts use a single regular expression.
+    What stands between prefix and suffix is read as a number, and the name
+    rebuilt from that number must be the given one, character by character.
     """
     name = F.col(file_name) if isinstance(file_name, str) else file_name
-    if n <= 256:
-        names = F.array(*[F.lit(f"{prefix}{i}.txt") for i in range(n)])
-        pos = F.array_position(names, name).cast("int") - 1
-        return F.when(pos >= 0, pos)
-    digits = F.regexp_extract(name, "^" + _quote(prefix) + "(0|[1-9][0-9]{0,8})\\.txt$", 1)
-    sid = digits.try_cast("int")
-    return F.when(sid < n, sid)
-
-
-def _quote(text: str) -> str:
-    return "".join("\\" + c if not c.isalnum() and c != "_" else c for c in text)
+    sid = F.substring(name, F.lit(len(prefix) + 1), F.length(name) - len(prefix) - 4).try_cast("int")
+    same = name == F.concat(F.lit(prefix), sid.cast("string"), F.lit(".txt"))
+    return F.when(same & (sid >= 0) & (sid < n), sid)
 
 
 def shard_ids(n: int) -> Column:
@@ -58,10 +52,13 @@ def line_masks(rows: DataFrame, by: Sequence[str] = ("shard_dir",)) -> DataFrame
     One hash aggregation keyed by (folder, line) with a fixed-width ``bit_or``
     buffer.  OR is idempotent, so repeated lines need no separate
     de-duplication, and a line holding a large share of all rows is folded
-    to one row per task before the shuffle.  Shard ids must be below 63.
+    to one row per task before the shuffle.  A shard id above 62 does not fit
+    the mask and fails the job; use :func:`line_index` for larger sets.
     """
-    bit = shard_bit("shard_id")
-    return rows.groupBy(*by, "line").agg(F.bit_or(bit).alias("mask"))
+    fits = F.when(F.col("shard_id").between(0, MASK_BITS - 1), shard_bit("shard_id")).otherwise(
+        F.raise_error(F.concat(F.lit("shard id outside 0..62: "), F.col("shard_id").cast("string"))).cast("long")
+    )
+    return rows.groupBy(*by, "line").agg(F.bit_or(fits).alias("mask"))
 
 
 def mask_ids(mask_col: str, n: int) -> Column:

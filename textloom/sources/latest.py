@@ -1,15 +1,12 @@
-"""Keeping the newest row per key without sorting the payload.
+"""Keeping the newest row per key without moving the payload.
 
 Input tables carry repeated deliveries and exact copies of large rows
-(whole files, 16 KiB blocks).  Ranking or de-duplicating those rows directly
-makes Spark sort them by key, payload included.  Instead the winner of each
-key is chosen on narrow columns only, and identified by the physical
-position of its row in the stored files (``_metadata.file_path`` and
-``_metadata.row_index``), which also tells exact copies apart.  The payload
-then meets the list of winners in a shuffled hash join whose build side is
-that narrow list: every row is read and shuffled once, and nothing is
-sorted.  When the winner list turns out small, the adaptive planner
-broadcasts it instead and the payload is not shuffled at all.
+(whole files, 16 KiB blocks).  The newest row of each key is chosen on narrow
+columns only, and rows are told apart by their physical position in the stored
+files (``_metadata.file_path`` and ``_metadata.row_index``), exact copies
+included.  What remains is the list of rows to leave out.  It is counted: up
+to :data:`FEW_ROWS` rows are sent to every task, and the payload is filtered
+where it is read.  A longer list meets the payload in a shuffled join.
 """
 
 from __future__ import annotations
@@ -20,9 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.sources.tables import spread
-
 ROW_ID = "_row_id"
+FEW_ROWS = 200_000  # about 40 MB of row positions
 
 
 def _with_row_identity(df: DataFrame) -> DataFrame | None:
@@ -48,8 +44,9 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
         cond = [F.col(f"_v.{c}").alias(c) for c in order]
         win = win.select(*key, *cond)
         return df.join(win, [*key, *order], "left_semi").distinct()
-    win = tagged.groupBy(*key).agg(F.max(F.struct(*order, ROW_ID)).alias("_v")).select(
-        F.col(f"_v.{ROW_ID}").alias(ROW_ID)
-    )
-    picked = spread(tagged).join(win.hint("shuffle_hash"), ROW_ID, "left_semi")
-    return picked.drop(ROW_ID)
+    newest = tagged.groupBy(*key).agg(F.max(F.struct(*order, ROW_ID)).alias("_v"), F.count(F.lit(1)).alias("_n"))
+    repeated = newest.where("_n > 1").select(*key, F.col(f"_v.{ROW_ID}").alias("_newest"))
+    old = tagged.select(*key, ROW_ID).join(repeated, list(key)).where(F.col(ROW_ID) != F.col("_newest")).select(ROW_ID)
+    if old.limit(FEW_ROWS + 1).count() <= FEW_ROWS:
+        old = F.broadcast(old)
+    return tagged.join(old, ROW_ID, "left_anti").drop(ROW_ID)

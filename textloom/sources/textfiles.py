@@ -8,7 +8,9 @@ so any file size splits across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.operators.scan import running_sum
@@ -42,9 +44,9 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
-def _decoded_name() -> F.Column:
-    # _metadata.file_name is percent-encoded; '+' must survive decoding.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _decoded(field: str) -> Column:
+    # Names and paths in _metadata are percent-encoded; '+' must survive decoding.
+    return F.url_decode(F.replace(F.col(f"_metadata.{field}"), F.lit("+"), F.lit("%2B")))
 
 
 def scan_text_dir(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
@@ -58,9 +60,9 @@ def scan_text_dir(spark: SparkSession, folder: str, suffix: str = ".txt") -> Dat
     """
     root = _qualified(spark, folder)
     df = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-    parent = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-    direct = (parent == F.lit(root)) | (F.regexp_replace(parent, "^file:///", "file:/") == F.lit(root.replace("file:///", "file:/")))
-    named = df.where(direct).select(_decoded_name().alias("file_name"), F.col("value").alias("text"))
+    parent = F.regexp_replace(_decoded("file_path"), "/[^/]*$", "")
+    direct = F.regexp_replace(parent, "^file:/+", "file:/") == F.lit(re.sub("^file:/+", "file:/", root))
+    named = df.where(direct).select(_decoded("file_name").alias("file_name"), F.col("value").alias("text"))
     return named.where(F.col("file_name").endswith(suffix))
 
 
@@ -86,10 +88,10 @@ def scan_wordlist(spark: SparkSession, path: str) -> DataFrame:
     _qualified(spark, path)
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("_name"),
+        _decoded("file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
     numbered = running_sum(raw, ["_path"], "_seq", F.lit(1), "line_no", bucket=F.col("_start"))
-    return numbered.select(F.url_decode(F.col("_name")).alias("file_name"), F.col("line_no").cast("long"), "line")
+    return numbered.select("file_name", F.col("line_no").cast("long"), "line")
