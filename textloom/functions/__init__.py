@@ -7,6 +7,7 @@ from textloom.functions.text import (
     TOKEN_PATTERN,
     WS_CLASS,
     as_byte_text,
+    bare_word,
     clean_entry,
     from_byte_text,
     split_lines,
@@ -20,6 +21,7 @@ __all__ = [
     "TOKEN_PATTERN",
     "WS_CLASS",
     "as_byte_text",
+    "bare_word",
     "clean_entry",
     "from_byte_text",
     "split_lines",

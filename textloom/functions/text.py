@@ -61,6 +61,13 @@ def clean_entry(raw: str | Column) -> Column:
     return F.lower(F.btrim(_col(raw), F.lit(PY_WHITESPACE)))
 
 
+def bare_word(word: str | Column) -> Column:
+    """``word`` without outer characters that are no letters, marks or numbers,
+    in full lower case."""
+    outer = "[^\\p{L}\\p{M}\\p{N}]+"
+    return F.lower(F.regexp_replace(_col(word), f"^{outer}|{outer}$", ""))
+
+
 def as_byte_text(data: str | Column, is_binary: bool = False) -> Column:
     """View UTF-8 bytes as a string with one character per byte.
 

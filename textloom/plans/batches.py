@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.operators.counts import merge_counts
-from textloom.operators.index import index_pairs, merge_indexes
+from textloom.operators.index import index_pairs, merge_indexes, word_doc_pairs
 from textloom.plans.folders import (
     CORPUS_WORD_COUNT_SQL,
     FOLDER_INVERTED_INDEX_SQL,
     corpus_word_count,
     folder_inverted_index,
 )
+from textloom.plans.sql_parts import CURRENT_FILES, TOKENS_OF_CONTENT
+from textloom.sources.files import read_files
 from textloom.sources.tables import read_table
 
 
@@ -179,3 +181,23 @@ p AS (SELECT word, unnest(files) AS f FROM a WHERE folder = 'in'
       UNION ALL SELECT word, unnest(files) AS f FROM index_batches)
 SELECT word, list_sort(list(DISTINCT f)) AS files FROM p GROUP BY word
 """
+
+
+def stored_index_repair(spark: SparkSession, data_dir: str, folder: str = "in") -> DataFrame:
+    """Postings to add to and remove from the stored partial indexes so that they
+    match the current files of ``folder``."""
+    files = read_files(read_table(spark, data_dir, "text_files")).where(F.col("folder") == folder)
+    current = word_doc_pairs(files, "file_name", "content").withColumn("side", F.lit(1))
+    stored = index_pairs(index_rows(spark, data_dir)).where("word is not null and file_name is not null")
+    sides = current.unionByName(stored.withColumn("side", F.lit(2))).groupBy("word", "file_name").agg(F.sum("side").alias("side"))
+    change = F.when(F.col("side") == 1, "add").when(F.col("side") == 2, "remove")
+    return sides.select("word", "file_name", change.alias("change")).where("change is not null")
+
+
+STORED_INDEX_REPAIR_SQL = f"""
+WITH {CURRENT_FILES},
+c AS (SELECT DISTINCT unnest({TOKENS_OF_CONTENT}) AS word, file_name FROM rd WHERE folder = 'in'),
+s AS (SELECT DISTINCT word, file_name FROM (SELECT word, unnest(files) AS file_name FROM index_batches) WHERE file_name IS NOT NULL)
+SELECT word, file_name, 'add' AS change FROM (FROM c EXCEPT FROM s)
+UNION ALL SELECT word, file_name, 'remove' FROM (FROM s EXCEPT FROM c)
+"""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.functions.text import split_lines, tokens
+from textloom.functions.text import bare_word, split_lines, tokens
 from textloom.operators.chunks import chunk_array, chunk_text
 from textloom.operators.counts import distinct_count, top_k, value_count, word_count
 from textloom.operators.index import documents_with_all, inverted_index, word_doc_pairs
@@ -273,40 +273,29 @@ FROM (SELECT DISTINCT folder FROM text_files) f LEFT JOIN v USING (folder)
 """
 
 
-def folder_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct words shared by each pair of folders.
+def _shared_values(tf: DataFrame, folder_values: DataFrame, value: str, out: str) -> DataFrame:
+    """(folder_a, folder_b, out): distinct values that each pair of folders shares.
 
-    Pairs are never formed per word.  Each word first becomes the sorted set
-    of folders holding it; words are then counted per distinct folder set
-    (few, however many words there are), and only those set-level counts are
-    expanded into folder pairs.  Every pair of folders present in the table
-    appears, with 0 when they share nothing.
+    ``folder_values`` holds distinct (folder, value).  Pairs are never formed
+    per value: values are counted per distinct set of folders holding them
+    (few, however many values there are), and only those counts are expanded
+    into pairs.  The set of all folders joins in with a count of zero, so every
+    pair of folders in the table appears.
     """
-    tf = text_files(spark, data_dir)
-    rd = read_files(tf)
-    folder_word = rd.select("folder", F.explode(tokens("content")).alias("word")).distinct()
-    sets = folder_word.groupBy("word").agg(F.sort_array(F.collect_list("folder")).alias("fs"))
+    sets = folder_values.groupBy(value).agg(F.sort_array(F.collect_list("folder")).alias("fs"))
     per_set = sets.groupBy("fs").agg(F.count(F.lit(1)).alias("n"))
-    pairs = F.flatten(
-        F.transform(
-            "fs",
-            lambda a, i: F.transform(
-                F.slice("fs", i + 2, F.greatest(F.size("fs") - i - 1, F.lit(0))),
-                lambda b: F.struct(a.alias("folder_a"), b.alias("folder_b")),
-            ),
-        )
-    )
-    shared = (
-        per_set.select(F.explode(pairs).alias("p"), "n")
-        .groupBy(F.col("p.folder_a").alias("folder_a"), F.col("p.folder_b").alias("folder_b"))
-        .agg(F.sum("n").alias("shared_words"))
-    )
-    folders = tf.select("folder").distinct()
-    all_pairs = folders.alias("a").join(folders.alias("b"), F.col("a.folder") < F.col("b.folder")).select(
-        F.col("a.folder").alias("folder_a"), F.col("b.folder").alias("folder_b")
-    )
-    out = all_pairs.join(shared, ["folder_a", "folder_b"], "left")
-    return out.select("folder_a", "folder_b", F.coalesce("shared_words", F.lit(0)).cast("long").alias("shared_words"))
+    everywhere = tf.agg(F.sort_array(F.collect_set("folder")).alias("fs"), F.lit(0).cast("long").alias("n"))
+    # One row for each folder of a set first, so that a long list expands in many tasks.
+    firsts = per_set.unionByName(everywhere).select("n", "fs", F.posexplode("fs").alias("i", "folder_a"))
+    pairs = firsts.select("folder_a", F.explode(F.expr("slice(fs, i + 2, size(fs))")).alias("folder_b"), "n")
+    return pairs.groupBy("folder_a", "folder_b").agg(F.sum("n").cast("long").alias(out))
+
+
+def folder_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct words shared by each pair of folders."""
+    tf = text_files(spark, data_dir)
+    words = read_files(tf).select("folder", F.explode(tokens("content")).alias("word")).distinct()
+    return _shared_values(tf, words, "word", "shared_words")
 
 
 FOLDER_VOCABULARY_OVERLAP_SQL = f"""
@@ -540,20 +529,80 @@ FROM w GROUP BY folder, rel_path, word HAVING count(*) = 1
 
 
 def folder_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every exact line of each folder's read files, the sorted files holding it.
+    """Each exact line of each folder's read files with every file holding it.
 
     The line-level counterpart of the word index: which documents repeat a
-    given line (boilerplate, copied passages).  Repeats of a line inside one
-    file fold map-side before the shuffle.
+    given line (boilerplate, copied passages).  One row per line and file, since
+    nearly every file holds the empty line.
     """
     ls = lines(read_current(spark, data_dir), "content", keep=["folder", "file_name"], with_no=False)
-    pairs = ls.select("folder", F.col("line").alias("word"), "file_name").distinct()
-    idx = pairs.groupBy("folder", "word").agg(F.sort_array(F.collect_list("file_name")).alias("files"))
-    return idx.select("folder", F.col("word").alias("line"), "files")
+    return ls.select("folder", "line", "file_name").distinct()
 
 
 FOLDER_LINE_INDEX_SQL = f"""
 WITH {CURRENT_FILES}
-SELECT folder, line, list_sort(list(DISTINCT file_name)) AS files
-FROM (SELECT folder, file_name, unnest({LINES_OF_CONTENT}) AS line FROM rd) GROUP BY folder, line
+SELECT DISTINCT folder, unnest({LINES_OF_CONTENT}) AS line, file_name FROM rd
 """
+
+
+def folder_line_shard_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines shared by each pair of folders, a measure of copied text."""
+    tf = text_files(spark, data_dir)
+    found = lines(read_files(tf), "content", keep=["folder"], with_no=False).select("folder", "line").distinct()
+    return _shared_values(tf, found, "line", "shared_lines")
+
+
+FOLDER_LINE_SHARD_OVERLAP_SQL = f"""
+WITH {CURRENT_FILES},
+fl AS (SELECT DISTINCT folder, unnest({LINES_OF_CONTENT}) AS line FROM rd),
+f AS (SELECT DISTINCT folder FROM text_files)
+SELECT a.folder AS folder_a, b.folder AS folder_b,
+  (SELECT count(*) FROM fl x JOIN fl y ON x.line = y.line WHERE x.folder = a.folder AND y.folder = b.folder)::BIGINT
+    AS shared_lines
+FROM f a JOIN f b ON a.folder < b.folder
+"""
+
+
+def folder_word_file_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder index as distinct (folder, word, file_name) rows, for words
+    held by too many files for one row."""
+    return word_doc_pairs(read_current(spark, data_dir), "file_name", "content", by=["folder"])
+
+
+FOLDER_WORD_FILE_PAIRS_SQL = f"""
+WITH {CURRENT_FILES}
+SELECT DISTINCT folder, unnest({TOKENS_OF_CONTENT}) AS word, file_name FROM rd
+"""
+
+
+def file_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How characteristic each word is of each read file: its count there, times
+    the logarithm of how rare files with it are in the folder."""
+    rd = read_current(spark, data_dir)
+    in_file = word_count(rd, "content", by=["folder", "file_name"])
+    holding = in_file.groupBy("folder", "word").agg(F.count(F.lit(1)).alias("d"))
+    folders = rd.groupBy("folder").agg(F.count(F.lit(1)).alias("n"))
+    rated = in_file.join(holding, ["folder", "word"]).join(folders, "folder")
+    return rated.select("folder", "file_name", "word", (F.col("count") * F.ln(F.col("n") / F.col("d"))).alias("weight"))
+
+
+FILE_WORD_WEIGHTS_SQL = f"""
+WITH {CURRENT_FILES},
+t AS (SELECT folder, file_name, word, count(*) AS c
+      FROM (SELECT folder, file_name, unnest({TOKENS_OF_CONTENT}) AS word FROM rd) GROUP BY ALL),
+n AS (SELECT folder, count(*) AS n FROM rd GROUP BY folder)
+SELECT folder, file_name, word, c * ln(n / count(*) OVER (PARTITION BY folder, word)) AS weight FROM t JOIN n USING (folder)
+"""
+
+
+def unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary check: words of each folder's read files that no source word
+    list holds, whatever their case and outer punctuation."""
+    in_file = word_count(read_current(spark, data_dir), "content", by=["folder", "file_name"])
+    cleaned = in_file.select("folder", "file_name", bare_word("word").alias("word"), "count").where("word != ''")
+    per_file = cleaned.groupBy("folder", "word", "file_name").agg(F.sum("count").alias("count"))
+    found = per_file.groupBy("folder", "word").agg(
+        F.sum("count").cast("long").alias("count"), F.count(F.lit(1)).alias("n_files")
+    )
+    raw = read_table(spark, data_dir, "word_lists").select(F.explode(tokens("raw_line")).alias("word"))
+    return found.join(raw.select(bare_word("word").alias("word")).distinct(), "word", "left_anti").select(*found.columns)

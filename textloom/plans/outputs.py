@@ -41,7 +41,15 @@ def write_shard_index_outputs(spark: SparkSession, data_dir: str, out_dir: str)
         by=["shard_dir"],
     )
     save_table(shards.shard_cardinality(spark, data_dir), os.path.join(out_dir, "cardinality"))
-    save_table(shards.shard_set_validation(spark, data_dir), os.path.join(out_dir, "shard_issues"))
+    issues = shards.shard_set_validation(spark, data_dir)
+    shards.log_missing_shards(issues)
+    save_table(issues, os.path.join(out_dir, "shard_issues"))
+
+
+def write_line_count_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Line-count job: one ``line: count`` text output per line file."""
+    lines = shards.line_frequency_text_lines(spark, data_dir).withColumnRenamed("out_line", "line")
+    write_lines(lines, os.path.join(out_dir, "line_counts"), by=["shard_dir", "file_name"])
 
 
 def write_prepared_lists(spark: SparkSession, data_dir: str, out_dir: str, times: int = wordlists.REPLICATION) -> None:

@@ -10,9 +10,12 @@ values of their own.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textloom.operators.blocks import block_line_counts, latest_blocks
 from textloom.operators.counts import top_k, value_count
 from textloom.operators.shards import (
     distinct_shard_lines,
@@ -24,9 +27,11 @@ from textloom.operators.shards import (
     shard_id_of,
     shard_ids,
 )
-from textloom.sinks.text import line_index_lines
+from textloom.sinks.text import count_lines, line_index_lines
 from textloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 PREFIX = "english_part_"
 N_SHARDS = 4
 TOP_LINES = 20
@@ -277,6 +282,18 @@ def line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 LINE_FREQUENCY_SQL = "SELECT shard_dir, file_name, line, count(*) AS count FROM shard_lines GROUP BY ALL"
 
 
+def line_frequency_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines of the line-count job: ``line: count`` per line file."""
+    counted = count_lines(line_frequency(spark, data_dir), "line", by=["shard_dir", "file_name"])
+    return counted.withColumnRenamed("line", "out_line")
+
+
+LINE_FREQUENCY_TEXT_LINES_SQL = """
+SELECT shard_dir, file_name, line || ': ' || count(*)::VARCHAR AS out_line
+FROM shard_lines GROUP BY shard_dir, file_name, line
+"""
+
+
 def line_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and distinct lines of every line file."""
     freq = line_frequency(spark, data_dir)
@@ -303,3 +320,43 @@ SHARD_LINE_FREQUENCY_SQL = f"""
 WITH {SHARD_ROWS_SQL}
 SELECT shard_dir, line, count(*) AS count FROM sr GROUP BY shard_dir, line
 """
+
+
+def blocked_file_line_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each distinct line of shard files delivered as byte blocks, the
+    ascending ids of the shards holding it."""
+    delivered = read_table(spark, data_dir, "shard_blocks")
+    sid = shard_id_of("file_name", PREFIX, N_SHARDS)
+    # A shard file is named by its id and folder from here on.
+    named = delivered.where(sid.isNotNull()).withColumn("file_name", F.concat(sid.cast("string"), F.lit("/"), "shard_dir"))
+    counts = block_line_counts(latest_blocks(named.select("file_name", "block_no", "received_at", "block_id", "block")))
+    rows = counts.select(
+        F.expr("substring(file_name, instr(file_name, '/') + 1)").alias("shard_dir"),
+        F.substring_index("file_name", "/", 1).cast("int").alias("shard_id"),
+        "line",
+    )
+    return line_masks(rows).select("shard_dir", "line", mask_ids("mask", N_SHARDS).alias("shards"))
+
+
+BLOCKED_FILE_LINE_SHARDS_SQL = """
+WITH lb AS (SELECT * FROM shard_blocks WHERE regexp_full_match(file_name, 'english_part_[0-3][.]txt')
+            QUALIFY row_number() OVER (PARTITION BY shard_dir, file_name, block_no
+                                       ORDER BY received_at DESC, block_id DESC) = 1),
+ft AS (SELECT shard_dir, file_name, decode(unhex(string_agg(hex(block), '' ORDER BY block_no))) AS text FROM lb GROUP BY ALL),
+l AS (SELECT shard_dir, file_name[14:14]::INTEGER AS shard_id,
+             unnest(CASE WHEN text = '' THEN []::VARCHAR[]
+                         WHEN suffix(text, chr(10)) THEN string_split(left(text, length(text) - 1), chr(10))
+                         ELSE string_split(text, chr(10)) END) AS line FROM ft)
+SELECT shard_dir, line, list_sort(list(DISTINCT shard_id)) AS shards FROM l GROUP BY shard_dir, line
+"""
+
+
+def log_missing_shards(issues: DataFrame, examples: int = 20) -> int:
+    """Log how many shards are missing, with a few names; jobs carry on without them."""
+    missing = issues.where("issue = 'missing'")
+    n = missing.count()
+    if n:
+        for row in missing.orderBy("shard_dir", "file_name").limit(examples).collect():
+            log.warning("missing shard %s/%s", row.shard_dir, row.file_name)
+        log.warning("%d shards are missing in all", n)
+    return n
