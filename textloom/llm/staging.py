@@ -21,17 +21,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 SLOTS = 1 << 20
+SLOT, OWN_SLOT = "__textloom_slot", "__textloom_own_slot"  # names that no table has
 
 
 def _marked(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """``df`` with ``_slot``: not null where ``key`` may be among ``keys``.
+    """``df`` with :data:`SLOT`: not null where ``key`` may be among ``keys``.
 
     Keys fall into 2**20 slots by hash, so what goes to every task is bounded
     whatever the number of keys.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
-    slots = keys.select(slot.alias("_slot")).distinct()
-    return df.withColumn("_at", slot).join(F.broadcast(slots), F.col("_at") == F.col("_slot"), "left").drop("_at")
+    slots = keys.select(slot.alias(SLOT)).distinct()
+    return df.withColumn(OWN_SLOT, slot).join(F.broadcast(slots), F.col(OWN_SLOT) == F.col(SLOT), "left").drop(OWN_SLOT)
 
 
 def rows_with(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -40,12 +41,12 @@ def rows_with(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     Large rows that cannot match are left out where they are read, so only
     those that may match are shuffled.  ``keys`` should be a stored table.
     """
-    return _marked(df, keys, key).where("_slot is not null").drop("_slot").join(keys, key)
+    return _marked(df, keys, key).where(f"{SLOT} is not null").drop(SLOT).join(keys, key)
 
 
 def rows_without(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in ``keys``; only those that may be in
     it are shuffled.  Both should be stored tables, since ``df`` is read twice."""
     marked = _marked(df, keys, key)
-    doubtful = marked.where("_slot is not null").drop("_slot").join(keys.select(key), key, "left_anti")
-    return marked.where("_slot is null").drop("_slot").unionByName(doubtful)
+    doubtful = marked.where(f"{SLOT} is not null").drop(SLOT).join(keys.select(key), key, "left_anti")
+    return marked.where(f"{SLOT} is null").drop(SLOT).unionByName(doubtful)

@@ -14,6 +14,7 @@ Training starts from whole documents, then learns from the worst stretches.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -28,6 +29,7 @@ from textloom.llm.arrow import map_texts
 
 VECTOR = 8
 KNOWN_FROM = 8  # n-grams that fewer training documents hold have no vector
+COUNT_SLOTS = 1 << 22
 GRAMS = (3, 4, 5)
 STRETCH = 4  # distinct words that are averaged
 LEAST_WORDS = 4  # a shorter text is averaged as if it had so many words
@@ -45,10 +47,10 @@ def words_of(text: str) -> list[str]:
     return list(dict.fromkeys(w.strip(EDGES) for w in text.lower().split())) or [""]
 
 
-def grams_of(word: str) -> set[str]:
+def grams_of(word: str) -> list[str]:
     """The word itself and its character n-grams, with marks at both ends."""
     marked = f"<{word}>"
-    return {marked, *(marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1))}
+    return list(dict.fromkeys([marked, *(marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1))]))
 
 
 def _stretches(n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,8 +103,10 @@ class Model:
         return worst
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
+        """Scores from 0 to 1; a text without words scores 0."""
         shift = np.log(REJECT_AT / (1 - REJECT_AT))
-        return 1 / (1 + np.exp(-np.clip(self.slope * (self.raw(texts) - self.limit) + shift, -50, 50)))
+        scores = 1 / (1 + np.exp(-np.clip(self.slope * (self.raw(texts) - self.limit) + shift, -50, 50)))
+        return np.where([not t or t.isspace() for t in texts], 0.0, scores)
 
 
 class _Adam:
@@ -157,7 +161,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> Model:
         used, place = np.unique(word[np.repeat(begin - turns_start, length) + np.arange(length.sum())], return_inverse=True)
         gram, n_known, n_grams = bags.of(used)
         owner = np.repeat(np.arange(len(used)), n_known)
-        word_vectors = np.stack([np.bincount(owner, v, len(used)) for v in vectors.value[gram].T], axis=1) / n_grams[:, None]
+        word_vectors = np.stack([np.bincount(owner, v[gram], len(used)) for v in vectors.value.T], axis=1) / n_grams[:, None]
         mean = np.add.reduceat(word_vectors[place], turns_start, axis=0) / divide[:, None]
         logits = mean @ weights.value + bias.value
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -181,19 +185,29 @@ class _Bags:
     """The known n-grams of every training word, laid end to end."""
 
     def __init__(self, words: list[str], n_docs: np.ndarray):
+        # Most n-grams are rare.  A first count by hash finds those that may be
+        # frequent enough, so only few are ever held as strings.
+        slots = array("l", bytes(8 * COUNT_SLOTS))
+        for w, n in zip(words, n_docs.tolist()):
+            for g in grams_of(w):
+                slots[crc32(g.encode()) % COUNT_SLOTS] += n
         held_by: Counter[str] = Counter()
         for w, n in zip(words, n_docs.tolist()):
             for g in grams_of(w):
-                held_by[g] += n
+                if slots[crc32(g.encode()) % COUNT_SLOTS] >= KNOWN_FROM:
+                    held_by[g] += n
         self.grams = [g for g, n in held_by.items() if n >= KNOWN_FROM] or [""]
         number = {g: i for i, g in enumerate(self.grams)}
-        found = [grams_of(w) for w in words]
-        self.n_grams = np.array([len(g) for g in found])
-        known = [[number[g] for g in gs if g in number] for gs in found]
-        self.n_known = np.array([len(k) for k in known])
-        self.start = np.cumsum(self.n_known) - self.n_known
-        self.gram = np.array([g for k in known for g in k], dtype=np.int64)
-        self.owner = np.repeat(np.arange(len(words)), self.n_known)
+        gram, n_known, n_grams = array("i"), array("i"), array("i")
+        for w in words:
+            found = grams_of(w)
+            known = [number[g] for g in found if g in number]
+            gram.extend(known)
+            n_known.append(len(known))
+            n_grams.append(len(found))
+        self.gram, self.n_known, self.n_grams = (np.array(a, dtype=np.int32) for a in (gram, n_known, n_grams))
+        self.start = np.cumsum(self.n_known, dtype=np.int64) - self.n_known
+        self.owner = np.repeat(np.arange(len(words), dtype=np.int32), self.n_known)
 
     def means(self, gram_scores: np.ndarray) -> np.ndarray:
         """Each word's mean score."""
@@ -232,7 +246,7 @@ def train_on(docs: DataFrame, labels: DataFrame, allowed: Column, limit: int = T
 
 def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, score) of every whole text, 0 to 1; from :data:`REJECT_AT` on a text
-    counts as toxic.  Null and empty texts have no words and score low."""
+    counts as toxic.  Null and empty texts score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(docs, lambda texts: [shared.value.scores(texts)], "score double", key, text)
 
