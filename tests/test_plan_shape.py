@@ -1,5 +1,5 @@
 """Physical plans: no Python in the hot path, partial aggregation before the
-exchange, pruned scans, no payload sort when choosing versions."""
+exchange, pruned scans, no payload shuffle when choosing versions."""
 
 import os
 
@@ -23,13 +23,20 @@ def test_listing_never_reads_content(spark, data_root):
     assert "content" not in plan
 
 
-def test_versions_are_chosen_without_sorting_content(spark, data_root):
+def test_few_stale_versions_never_move_content(spark, data_root):
     df = folders.read_current(spark, os.path.join(data_root, "sf0.01"))
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert "ShuffledHashJoin" in plan and "LeftSemi" in plan
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    # Below an exchange only narrow columns are read.
+    depth = None
     for line in plan.splitlines():
-        if "Sort [" in line:
-            assert "content" not in line
+        at = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and at <= depth:
+            depth = None
+        if "Exchange" in line and depth is None:
+            depth = at
+        if depth is not None:
+            assert "content" not in line.split("Location")[0]
 
 
 def test_hot_line_folds_before_shuffle(spark, data_root):
