@@ -21,7 +21,7 @@ from textloom.operators.tokens import lines, tokenize
 from textloom.plans.sql_parts import CURRENT_FILES, LINES_OF_CONTENT, TOKENS_OF_CONTENT
 from textloom.sinks.text import index_lines
 from textloom.sources.files import PATH_KEY, current_versions, read_files, skip_reason
-from textloom.sources.latest import latest_rows
+from textloom.sources.latest import latest_rows, sent_if_few
 from textloom.sources.tables import read_table
 
 CHUNK_BYTES = 256
@@ -507,9 +507,10 @@ def version_word_delta(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.col("prev.file_id").alias("file_id"), F.lit(2).alias("side")),
         )).alias("v"),
     ).select(*PATH_KEY, "v.file_id", "v.side")
+    # Few paths are edited, so the other files are left out where they are read.
     docs = latest_rows(tf.select("file_id", "readable", "content"), ["file_id"])
     text = F.when(F.col("readable"), F.col("content"))
-    picked = docs.join(pick, "file_id")
+    picked = docs.join(sent_if_few(pick), "file_id")
     words = picked.select(*PATH_KEY, "side", F.explode(tokens(text)).alias("word")).distinct()
     flags = words.groupBy(*PATH_KEY, "word").agg(F.bit_or(F.col("side")).alias("sides"))
     return flags.where(F.col("sides") != 3).select(

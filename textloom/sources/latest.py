@@ -29,6 +29,12 @@ def _with_row_identity(df: DataFrame) -> DataFrame | None:
         return None
 
 
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow ``rows`` for a join with large ones: sent to every task if a count
+    finds at most :data:`FEW_ROWS` of them, else left to a shuffled join."""
+    return F.broadcast(rows) if rows.limit(FEW_ROWS + 1).count() <= FEW_ROWS else rows
+
+
 def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """One row per ``key``: the greatest by ``order`` (exact copies fold).
 
@@ -47,6 +53,4 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
     newest = tagged.groupBy(*key).agg(F.max(F.struct(*order, ROW_ID)).alias("_v"), F.count(F.lit(1)).alias("_n"))
     repeated = newest.where("_n > 1").select(*key, F.col(f"_v.{ROW_ID}").alias("_newest"))
     old = tagged.select(*key, ROW_ID).join(repeated, list(key)).where(F.col(ROW_ID) != F.col("_newest")).select(ROW_ID)
-    if old.limit(FEW_ROWS + 1).count() <= FEW_ROWS:
-        old = F.broadcast(old)
-    return tagged.join(old, ROW_ID, "left_anti").drop(ROW_ID)
+    return tagged.join(sent_if_few(old), ROW_ID, "left_anti").drop(ROW_ID)
