@@ -15,6 +15,7 @@ from textloom.plans.batches import latest_deliveries
 from textloom.sources.files import read_files
 from textloom.streaming import jobs
 from textloom.streaming.runner import stream_table
+from textloom.streaming.store import FOLD_AFTER, ChangeLog
 
 T0 = datetime(2026, 3, 1)
 
@@ -109,8 +110,8 @@ def test_tables_split_into_arrivals(spark, scratch, data_root):
         assert rows_of_spark(result(spark, state)) == rows_of_spark(batch(spark.read.parquet(src)))
 
 
-def test_processors_run_without_the_package_on_workers(scratch, data_root):
-    """Workers started outside the repository must still run the keyed processors."""
+def test_streams_run_without_the_package_on_workers(scratch, data_root):
+    """Workers started outside the repository must still run a streaming job."""
     import subprocess
     import sys
     import textwrap
@@ -172,3 +173,16 @@ def test_block_counts_hold_edges_until_neighbours_arrive(spark, scratch):
     got = {(r.file_name, r.word): r["count"] for r in jobs.block_word_count_result(spark, state).collect()}
     want = Counter((n, w) for n, t in texts.items() for w in tokens(t))
     assert got == dict(want)
+
+
+def test_change_log_folds_old_epochs(spark, scratch):
+    log = ChangeLog(spark, os.path.join(scratch, "log"), "k int, v string", ["k"])
+    for epoch in range(FOLD_AFTER + 3):
+        changed = spark.createDataFrame([(epoch % 5, f"e{epoch}"), (100 + epoch, "new")], log.schema)
+        gone = spark.createDataFrame([(99 + epoch, "")], log.schema)
+        log.write(changed, epoch, deleted=gone)
+    assert log.epochs("folded") == [FOLD_AFTER - 1]
+    last = FOLD_AFTER + 2
+    assert rows_of_spark(log.read()) == sorted(
+        [(e % 5, f"e{e}") for e in range(last - 4, last + 1)] + [(100 + last, "new")], key=repr
+    )

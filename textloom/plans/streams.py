@@ -54,14 +54,14 @@ def hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-folder word counts kept current as file versions stream in."""
     state = new_run_dir(spark, "folder_word_count")
-    jobs.start_folder_jobs(stream_table(spark, data_dir, "text_files"), state, outputs=("counts",))
+    jobs.start_folder_jobs(stream_table(spark, data_dir, "text_files"), state)
     return jobs.folder_word_count_result(spark, state)
 
 
 def streaming_folder_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-folder inverted index kept current by upsert as file versions stream in."""
     state = new_run_dir(spark, "folder_index")
-    jobs.start_folder_jobs(stream_table(spark, data_dir, "text_files"), state, outputs=("index",))
+    jobs.start_folder_jobs(stream_table(spark, data_dir, "text_files"), state)
     return jobs.folder_index_result(spark, state)
 
 

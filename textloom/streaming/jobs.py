@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textloom.functions.text import tokens
+from textloom.functions.text import from_byte_text
 from textloom.operators.blocks import block_parts, complete_edge_tokens
+from textloom.operators.counts import merge_counts, word_count
+from textloom.operators.index import postings
 from textloom.operators.prepare import square
-from textloom.operators.shards import shard_id_of
+from textloom.operators.shards import line_masks, mask_ids, shard_id_of
 from textloom.sources.files import is_direct_txt
-from textloom.streaming.processors import BlockWinner, CurrentVersionTerms, LatestDeliveryCounts, PostingLists
-from textloom.streaming.runner import ensure_folder, run_batches, run_to_files, use_rocksdb
-from textloom.operators.shards import line_masks, mask_ids
+from textloom.sources.latest import sent_if_few
+from textloom.streaming.runner import run_batches
 from textloom.streaming.store import ChangeLog
 
 
@@ -57,50 +58,25 @@ def square_batch_totals_result(spark: SparkSession, state_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- count batches
 
-WORD_COUNTS = "word string, count bigint"
-WORD_DELTAS = "word string, delta long"
-
-
-def _counts_from_deltas(
-    spark: SparkSession, deltas_path: str, delta_schema: str, keys: list[str], out: ChangeLog, state_dir: str,
-    until_done: bool,
-) -> StreamingQuery:
-    """Sum signed deltas per key in the state store; append changed keys to
-    ``out`` and delete keys whose total fell to zero."""
-    ensure_folder(spark, deltas_path)
-    totals = (
-        spark.readStream.schema(delta_schema).parquet(deltas_path)
-        .groupBy(*keys).agg(F.sum("delta").cast("long").alias("count"))
-    )
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        out.write(batch.where("count > 0"), epoch, deleted=batch.where("count <= 0"))
-
-    return run_batches(totals, handle, state_dir, "update", until_done, name="totals")
+DELIVERED_COUNTS = "row_id bigint, batch_id bigint, delivery_no int, word string, n bigint"
 
 
 def start_count_batch_merge(rows: DataFrame, state_dir: str, until_done: bool = True) -> StreamingQuery:
-    """Running merged word counts where each batch counts by its latest delivery.
+    """Partial word counts as they are delivered, each row once.
 
-    Two chained streaming queries, each O(change) per micro-batch.  The
-    first keeps, per batch, its latest delivery number and that delivery's
-    rows by ``row_id`` (:class:`LatestDeliveryCounts`) and appends signed
-    count deltas to Parquet files; the second sums the deltas per word in
-    the state store and appends the changed totals to the result log.
+    A micro-batch appends its own rows to a change log keyed by ``row_id``;
+    which delivery of a batch counts is settled when the result is read.
     """
-    spark = rows.sparkSession
-    use_rocksdb(spark)
-    deltas_path = os.path.join(state_dir, "deltas")
-    deltas = rows.select("batch_id", "delivery_no", "row_id", "word", "n").groupBy("batch_id").transformWithStateInPandas(
-        LatestDeliveryCounts(), WORD_DELTAS, "Append", "None"
-    )
-    run_to_files(deltas, deltas_path, state_dir, "deltas", until_done)
-    out = _log(spark, state_dir, "counts", WORD_COUNTS, ["word"])
-    return _counts_from_deltas(spark, deltas_path, WORD_DELTAS, ["word"], out, state_dir, until_done)
+    out = _log(rows.sparkSession, state_dir, "counts", DELIVERED_COUNTS, ["row_id"])
+    columns = [c.split()[0] for c in DELIVERED_COUNTS.split(", ")]
+    return run_batches(rows.select(*columns), lambda batch, epoch: out.write(batch.distinct(), epoch), state_dir, "append", until_done)
 
 
 def count_batch_merge_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _log(spark, state_dir, "counts", WORD_COUNTS, ["word"]).read()
+    """(word, count) over all batches, each by its latest delivery so far."""
+    rows = _log(spark, state_dir, "counts", DELIVERED_COUNTS, ["row_id"]).read()
+    latest = rows.groupBy("batch_id").agg(F.max("delivery_no").alias("delivery_no"))
+    return merge_counts(rows.join(latest, ["batch_id", "delivery_no"], "left_semi").select("word", F.col("n").alias("count")))
 
 
 # ---------------------------------------------------------------- set-union indexes
@@ -199,134 +175,93 @@ def hourly_ingest_volume_result(spark: SparkSession, state_dir: str, ended: bool
 
 # ---------------------------------------------------------------- folder word counts and index
 
-FOLDER_COUNTS = "folder string, word string, count bigint"
-FOLDER_INDEX = "folder string, word string, files array<string>"
-TERM_DELTAS = "folder string, word string, file_name string, delta long"
+VERSIONS = "folder string, rel_path string, file_id bigint, modified_us bigint, is_read boolean, file_name string"
+TERMS = "file_id bigint, word string, count bigint"
 
 
-def start_folder_jobs(
-    files: DataFrame, state_dir: str, outputs: tuple[str, ...] = ("counts", "index"), until_done: bool = True
-) -> StreamingQuery:
-    """Per-folder word counts and inverted index over current file versions.
-
-    The first query keeps, per (folder, rel_path), the current version and
-    its term counts (:class:`CurrentVersionTerms`): a newer version retracts
-    the terms of the one it replaces and adds its own, while a late older
-    version or a copy changes nothing.  Its signed term deltas go to Parquet
-    files.  Follow-on queries sum them per (folder, word) for the counts,
-    and keep per (folder, word) the files holding it (:class:`PostingLists`)
-    for the index.  Every step is keyed state, so a micro-batch costs what
-    it changes, and results are appended to change logs.
+def _first_copies(batch: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of a micro-batch, chosen without moving the payload."""
+    numbered = batch.withColumn("_at", F.monotonically_increasing_id())
+    first = numbered.groupBy(key).agg(F.min("_at").alias("_at")).select("_at")
+    return numbered.join(sent_if_few(first), "_at", "left_semi").drop("_at")
+
+
+def start_folder_jobs(files: DataFrame, state_dir: str, until_done: bool = True) -> StreamingQuery:
+    """Word counts of every file version, counted once when the version arrives.
+
+    A micro-batch tokenizes only its own files and appends two things: a narrow
+    row per version and the version's word counts.  Folder counts and the
+    folder index add up the current versions when they are read, so an edit, a
+    late older version or a copy never rewrites or retracts anything.
     """
     spark = files.sparkSession
-    use_rocksdb(spark)
-    read = is_direct_txt() & F.col("readable")
-    versions = files.select(
-        "folder",
-        "rel_path",
-        "file_id",
-        "file_name",
-        F.unix_micros(F.col("modified_at").cast("timestamp")).alias("modified_us"),
-        read.alias("is_read"),
-        F.when(read, tokens(F.coalesce("content", F.lit("")))).otherwise(F.array().cast("array<string>")).alias(
-            "tokens"
-        ),
-    )
-    deltas_path = os.path.join(state_dir, "deltas")
-    deltas = versions.groupBy("folder", "rel_path").transformWithStateInPandas(
-        CurrentVersionTerms(), TERM_DELTAS, "Append", "None"
-    )
-    query = run_to_files(deltas, deltas_path, state_dir, "deltas", until_done)
-    if "counts" in outputs:
-        counts = _log(spark, state_dir, "counts", FOLDER_COUNTS, ["folder", "word"])
-        query = _counts_from_deltas(
-            spark, deltas_path, TERM_DELTAS, ["folder", "word"], counts, state_dir, until_done
-        )
-    if "index" in outputs:
-        index = _log(spark, state_dir, "index", FOLDER_INDEX, ["folder", "word"])
-        lists = (
-            spark.readStream.schema(TERM_DELTAS).parquet(deltas_path)
-            .groupBy("folder", "word")
-            .transformWithStateInPandas(PostingLists(), FOLDER_INDEX, "Append", "None")
-        )
+    versions = _log(spark, state_dir, "versions", VERSIONS, ["folder", "rel_path", "file_id"])
+    terms = _log(spark, state_dir, "terms", TERMS, ["file_id", "word"])
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        versions.write(batch.drop("content").distinct(), epoch)
+        terms.write(word_count(_first_copies(batch.where("is_read"), "file_id"), "content", by=["file_id"]), epoch)
+
+    modified = F.unix_micros(F.col("modified_at").cast("timestamp")).alias("modified_us")
+    read = (is_direct_txt() & F.col("readable")).alias("is_read")
+    rows = files.select("folder", "rel_path", "file_id", modified, read, "file_name", "content")
+    return run_batches(rows, handle, state_dir, "append", until_done)
 
-        def handle(batch: DataFrame, epoch: int) -> None:
-            index.write(batch.where(F.size("files") > 0), epoch, deleted=batch.where(F.size("files") == 0))
 
-        query = run_batches(lists, handle, state_dir, "append", until_done, name="index")
-    return query
+def _current_terms(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(folder, file_name, word, count) of the current version of every read file."""
+    versions = _log(spark, state_dir, "versions", VERSIONS, ["folder", "rel_path", "file_id"]).read()
+    newest = versions.groupBy("folder", "rel_path").agg(F.max(F.struct("modified_us", "file_id", "is_read", "file_name")).alias("v"))
+    current = newest.where("v.is_read").select("folder", "v.file_name", "v.file_id")
+    return _log(spark, state_dir, "terms", TERMS, ["file_id", "word"]).read().join(current, "file_id").drop("file_id")
 
 
 def folder_word_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _log(spark, state_dir, "counts", FOLDER_COUNTS, ["folder", "word"]).read()
+    return _current_terms(spark, state_dir).groupBy("folder", "word").agg(F.sum("count").cast("long").alias("count"))
 
 
 def folder_index_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _log(spark, state_dir, "index", FOLDER_INDEX, ["folder", "word"]).read()
+    return postings(_current_terms(spark, state_dir), "file_name", by=["folder"])
 
 
 # ---------------------------------------------------------------- block-delivered files
 
-FRAGMENTS = (
-    "file_name string, block_no bigint, received_us bigint, block_id bigint, "
-    "has_sep boolean, head string, tail string, n_bytes bigint"
-)
-FILE_COUNTS = "file_name string, word string, count bigint"
-BLOCK_DELTAS = (
-    "kind int, file_name string, block_no bigint, word string, delta bigint, received_us bigint, "
-    "block_id bigint, has_sep boolean, head string, tail string, n_bytes bigint"
+EDGES = (
+    "file_name string, block_no bigint, block_id bigint, received_us bigint, has_sep boolean, head string, tail string"
 )
+BLOCK_WORDS = "block_id bigint, word string, count bigint"
 
 
 def start_block_word_count(blocks: DataFrame, state_dir: str, until_done: bool = True) -> StreamingQuery:
     """Word counts of large files whose blocks arrive in any order.
 
-    1. Keyed by block (:class:`BlockWinner`): the winning delivery and the
-       counts of tokens wholly inside it; a repeated or older delivery
-       changes nothing, a newer one retracts the old counts.  Count deltas
-       and edge fragments go to Parquet files.
-    2. The count deltas are summed per (file, word) in the state store and
-       appended to a change log: O(change) per micro-batch.
-    3. The edge fragments (a few bytes per block) are appended to a change
-       log of their own.
-
-    The result adds the inner counts and the edge tokens, which are joined
-    from the fragments when it is read: a word cut by an edge counts once,
-    whole, whichever half came first.
+    A micro-batch splits only its own blocks and appends the counts of the
+    words wholly inside each block, and the fragments at its edges.
     """
     spark = blocks.sparkSession
-    use_rocksdb(spark)
-    received_us = F.unix_micros(F.col("received_at").cast("timestamp"))
-    parts = block_parts(blocks).withColumn("received_us", received_us).drop("received_at")
-    deltas_path = os.path.join(state_dir, "deltas")
-    deltas = parts.groupBy("file_name", "block_no").transformWithStateInPandas(
-        BlockWinner(), BLOCK_DELTAS, "Append", "None"
-    )
-    run_to_files(deltas, deltas_path, state_dir, "deltas", until_done)
-    ensure_folder(spark, deltas_path)
-    stream = spark.readStream.schema(BLOCK_DELTAS).parquet(deltas_path)
-    inner = _log(spark, state_dir, "inner", FILE_COUNTS, ["file_name", "word"])
-    totals = (
-        stream.where("kind = 0").groupBy("file_name", "word").agg(F.sum("delta").cast("long").alias("count"))
-    )
-    run_batches(
-        totals,
-        lambda b, e: inner.write(b.where("count > 0"), e, deleted=b.where("count <= 0")),
-        state_dir, "update", until_done, name="inner",
-    )
-    kept = _log(spark, state_dir, "fragments", FRAGMENTS, ["file_name", "block_no"])
-    rest = [f.split()[0] for f in FRAGMENTS.split(", ")][2:]
+    edges = _log(spark, state_dir, "edges", EDGES, ["file_name", "block_no", "block_id"])
+    words = _log(spark, state_dir, "words", BLOCK_WORDS, ["block_id", "word"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        newest = batch.groupBy("file_name", "block_no").agg(F.max(F.struct(*rest)).alias("v"))
-        kept.write(newest.select("file_name", "block_no", "v.*"), epoch)
+        parts = block_parts(_first_copies(batch, "block_id"))
+        received = F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_us")
+        edges.write(parts.select("file_name", "block_no", "block_id", received, "has_sep", "head", "tail"), epoch)
+        inner = parts.select("block_id", F.explode("pieces").alias("piece")).groupBy("block_id", "piece").agg(F.count("*").alias("count"))
+        words.write(inner.select("block_id", from_byte_text("piece").alias("word"), "count"), epoch)
 
-    return run_batches(stream.where("kind = 1"), handle, state_dir, "append", until_done, name="edges")
+    return run_batches(blocks, handle, state_dir, "append", until_done)
 
 
 def block_word_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Counts over the blocks that have arrived.  A word at a gap is held back."""
-    inner = _log(spark, state_dir, "inner", FILE_COUNTS, ["file_name", "word"]).read()
-    edges = complete_edge_tokens(_log(spark, state_dir, "fragments", FRAGMENTS, ["file_name", "block_no"]).read())
-    total = inner.unionByName(edges).groupBy("file_name", "word").agg(F.sum("count").cast("long").alias("count"))
-    return total.where("count > 0")
+    """(file_name, word, count) over the latest delivery of every block so far.
+
+    Words at block edges are joined here, whichever half came first; a word at
+    a gap is held back until the missing block has arrived.
+    """
+    stored = _log(spark, state_dir, "edges", EDGES, ["file_name", "block_no", "block_id"]).read()
+    newest = stored.groupBy("file_name", "block_no").agg(F.max(F.struct("received_us", "block_id", "has_sep", "head", "tail")).alias("v"))
+    current = newest.select("file_name", "block_no", "v.*")
+    words = _log(spark, state_dir, "words", BLOCK_WORDS, ["block_id", "word"]).read()
+    inner = words.join(current.select("block_id", "file_name"), "block_id").select("file_name", "word", "count")
+    total = inner.unionByName(complete_edge_tokens(current))
+    return total.groupBy("file_name", "word").agg(F.sum("count").cast("long").alias("count"))

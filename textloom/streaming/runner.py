@@ -32,39 +32,6 @@ def stream_table(
     return reader.parquet(path)
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (required by keyed stateful
-    processors, and spills large state to local disk instead of memory)."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
-
-
-def run_to_files(stream: DataFrame, path: str, state_dir: str, name: str, until_done: bool = True) -> StreamingQuery:
-    """Append ``stream`` to Parquet files at ``path`` (exactly once, through
-    the file sink's commit log), for a later query to consume as a stream."""
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", os.path.join(state_dir, f"_checkpoint_{name}"))
-    )
-    if until_done:
-        query = query.trigger(availableNow=True)
-    started = query.start()
-    if until_done:
-        started.awaitTermination()
-    return started
-
-
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -1,8 +1,8 @@
 """Exactly-once state and result tables for ``foreachBatch``.
 
 Two layouts.  :class:`ChangeLog` appends each micro-batch's changed rows
-and merges on read, so a write costs the size of the change; it holds the
-results of jobs whose per-key state lives in Spark's state store.
+and merges on read, so a write costs the size of the change; now and then the
+log is folded into one table, which later reads start from.
 :class:`TableStore` keeps full versions and serves jobs that must read and
 rewrite their own state table in every micro-batch.
 
@@ -21,10 +21,14 @@ the two newest, so replays always find their base.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PREFIX = "v="
+FOLD_AFTER = 16  # epochs of a change log after which they are folded into one table
 
 
 class TableStore:
@@ -112,8 +116,8 @@ class ChangeLog:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def epochs(self) -> list[int]:
-        """Committed epochs, oldest first."""
+    def epochs(self, kind: str = "epoch") -> list[int]:
+        """Committed epochs (or folded ones, ``kind="folded"``), oldest first."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -121,14 +125,13 @@ class ChangeLog:
         done = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("epoch=") and name[6:].isdigit():
+            found, _, number = name.partition("=")
+            if st.isDirectory() and found == kind and number.isdigit():
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    done.append(int(name[6:]))
+                    done.append(int(number))
         return sorted(done)
 
     def write(self, changed: DataFrame, epoch: int, deleted: DataFrame | None = None) -> None:
-        from pyspark.sql import functions as F
-
         cols = [f.name for f in self.schema.fields]
         rows = changed.select(*cols).withColumn("_deleted", F.lit(False))
         if deleted is not None:
@@ -138,15 +141,25 @@ class ChangeLog:
                     tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
             rows = rows.unionByName(tomb.select(*cols).withColumn("_deleted", F.lit(True)))
         rows.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
-
-    def read(self) -> DataFrame:
-        from pyspark.sql import functions as F
-
-        eps = self.epochs()
-        if not eps:
+        folded = max(self.epochs("folded"), default=-1)
+        if len([e for e in self.epochs() if folded < e < epoch]) >= FOLD_AFTER:
+            self.read(before=epoch).write.mode("overwrite").parquet(f"{self.root}/folded={epoch - 1}")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those before an epoch.
+
+        Starts from the newest fold, so a read merges at most
+        :data:`FOLD_AFTER` epochs and a few more.
+        """
+        folded = max((e for e in self.epochs("folded") if before is None or e < before), default=-1)
+        eps = [e for e in self.epochs() if e > folded and (before is None or e < before)]
+        parts = [self.spark.read.parquet(f"{self.root}/epoch={e}").withColumn("epoch", F.lit(e)) for e in eps]
+        if folded >= 0:
+            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/folded={folded}")
+            parts.append(base.withColumn("_deleted", F.lit(False)).withColumn("epoch", F.lit(folded)))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/epoch={e}" for e in eps]
-        log = self.spark.read.option("basePath", self.root).parquet(*paths)
+        log = reduce(DataFrame.unionByName, parts)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         newest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values, "_deleted"), "epoch").alias("_v")
