@@ -130,11 +130,17 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     batch = staged(grouped(digested.where(late), key), "exact")
     merged = staged(merge_batch(batch, snapshot, docs, key, text), "exact")
     of_batch = merged.select(
-        "digest", F.lit(True).alias("late"), F.coalesce("seen", "first").alias("keep_id"), (F.col("copies") + F.coalesce("stored", F.lit(0))).alias("group_size")
+        "digest",
+        F.lit(True).alias("late"),
+        F.coalesce("seen", "first").alias("keep_id"),
+        (F.col("copies") + F.coalesce("stored", F.lit(0))).alias("group_size"),
     )
     met = merged.where("stored is not null").select("digest", F.col("copies").alias("more"))
     of_snapshot = snapshot.known.join(met, "digest", "left").select(
-        "digest", F.lit(False).alias("late"), F.col("first").alias("keep_id"), (F.col("copies") + F.coalesce("more", F.lit(0))).alias("group_size")
+        "digest",
+        F.lit(False).alias("late"),
+        F.col("first").alias("keep_id"),
+        (F.col("copies") + F.coalesce("more", F.lit(0))).alias("group_size"),
     )
     # A text that occurs once needs no lookup.
     groups = staged(of_batch.unionAll(of_snapshot).where("group_size > 1"), "exact")

@@ -106,7 +106,13 @@ def train(windows: Sequence[str], labels: Sequence[int], seed: int = 0) -> Netwo
         return None
     random = np.random.default_rng(seed)
     scale = (WIDTH * VECTOR) ** -0.5
-    net = Network(random.normal(0, 1, (128, VECTOR)), random.normal(0, scale, (WIDTH * VECTOR, FILTERS)), np.zeros(FILTERS), random.normal(0, 0.2, FILTERS), np.zeros(1))
+    net = Network(
+        vectors=random.normal(0, 1, (128, VECTOR)),
+        filters=random.normal(0, scale, (WIDTH * VECTOR, FILTERS)),
+        filter_bias=np.zeros(FILTERS),
+        weights=random.normal(0, 0.2, FILTERS),
+        bias=np.zeros(1),
+    )
     codes = _codes(windows)
     fit = np.flatnonzero(~held)
     parts = ("vectors", "filters", "filter_bias", "weights", "bias")

@@ -140,8 +140,11 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     Each task returns a link from every fingerprint to a representative of its
     group, never all pairs.
     """
-    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(_band_masks(radius))]))
-    rows = prints.select("fingerprint", "node", keys.alias("k")).select("fingerprint", "node", "k.band", "k.bits")
+    keys = [
+        F.struct(F.lit(i).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
+        for i, mask in enumerate(_band_masks(radius))
+    ]
+    rows = prints.select("fingerprint", "node", F.explode(F.array(*keys)).alias("k")).select("fingerprint", "node", "k.band", "k.bits")
     shared = staged(rows.groupBy("band", "bits").agg(F.count("*").alias("n")).where("n > 1"), "simhash")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     mine = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")

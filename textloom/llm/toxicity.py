@@ -135,7 +135,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> Model:
         return Model({}, 1.0, float(np.log(REJECT_AT / (1 - REJECT_AT)) - np.log(share / (1 - share))))
 
     number: dict[str, int] = {}
-    docs = [[number.setdefault(w, len(number)) for w in words_of(t)] for t, h in zip(texts, held) if not h]
+    docs = [array("i", [number.setdefault(w, len(number)) for w in words_of(t)]) for t, h in zip(texts, held) if not h]
     word = np.concatenate(docs)
     bags = _Bags(list(number), np.bincount(word))
     n_words = np.array([len(d) for d in docs])
@@ -160,7 +160,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> Model:
         turns_start = np.cumsum(length) - length
         used, place = np.unique(word[np.repeat(begin - turns_start, length) + np.arange(length.sum())], return_inverse=True)
         gram, n_known, n_grams = bags.of(used)
-        owner = np.repeat(np.arange(len(used)), n_known)
+        owner = np.repeat(np.arange(len(used), dtype=np.int32), n_known)
         word_vectors = np.stack([np.bincount(owner, v[gram], len(used)) for v in vectors.value.T], axis=1) / n_grams[:, None]
         mean = np.add.reduceat(word_vectors[place], turns_start, axis=0) / divide[:, None]
         logits = mean @ weights.value + bias.value
@@ -187,7 +187,7 @@ class _Bags:
     def __init__(self, words: list[str], n_docs: np.ndarray):
         # Most n-grams are rare.  A first count by hash finds those that may be
         # frequent enough, so only few are ever held as strings.
-        slots = array("l", bytes(8 * COUNT_SLOTS))
+        slots = array("i", bytes(4 * COUNT_SLOTS))
         for w, n in zip(words, n_docs.tolist()):
             for g in grams_of(w):
                 slots[crc32(g.encode()) % COUNT_SLOTS] += n
@@ -216,7 +216,9 @@ class _Bags:
     def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """N-grams of the given words, how many are known, and how many there are."""
         n = self.n_known[words]
-        return self.gram[np.repeat(self.start[words] - (np.cumsum(n) - n), n) + np.arange(n.sum())], n, self.n_grams[words]
+        at = np.repeat((self.start[words] - (np.cumsum(n) - n)).astype(np.int32), n)
+        at += np.arange(len(at), dtype=np.int32)
+        return self.gram[at], n, self.n_grams[words]
 
 
 def _calibrate(model: Model, raw: np.ndarray, y: np.ndarray) -> None:

@@ -158,7 +158,11 @@ def locate_records(archives: DataFrame) -> DataFrame:
                     starts.append(records.start + entry["offset"])
                     lengths.append([])
                 lengths[-1].append(entry["length"])
-            yield pa.RecordBatch.from_pydict({"path": [path] * len(starts), "start": pa.array(starts, pa.int64()), "lengths": pa.array(lengths, pa.list_(pa.int64()))})
+            yield pa.RecordBatch.from_pydict({
+                "path": [path] * len(starts),
+                "start": pa.array(starts, pa.int64()),
+                "lengths": pa.array(lengths, pa.list_(pa.int64())),
+            })
 
     return archives.select("path").mapInArrow(run, "path string, start long, lengths array<long>")
 

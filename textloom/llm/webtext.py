@@ -167,7 +167,8 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", html: str = "html"
     salt = F.pmod(F.xxhash64(key), F.lit(64)).cast("int").alias("salt")
     copies = slots.select("host", "slot", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("salt"))
     placed = pages.select(key, "url", F.col(html).alias("html"), host_of("url").alias("host"), salt).join(copies, ["host", "salt"], "left")
-    packed = placed.select(F.struct(F.col(key), "url").alias("at"), F.concat(F.coalesce("slot", F.lit("")), F.lit("\n"), F.coalesce("html", F.lit(""))).alias("page"))
+    page = F.concat(F.coalesce("slot", F.lit("")), F.lit("\n"), F.coalesce("html", F.lit("")))
+    packed = placed.select(F.struct(F.col(key), "url").alias("at"), page.alias("page"))
 
     def work(texts: list[str]) -> list[list[str]]:
         return [[main_text(html, slot) for slot, _, html in (t.partition("\n") for t in texts)]]
