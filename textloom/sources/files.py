@@ -32,9 +32,8 @@ def current_versions(text_files: DataFrame) -> DataFrame:
     """One row per (folder, rel_path): every column of its current version.
 
     The winner of each path is chosen on the narrow key columns (a partial
-    aggregation folds a path with many versions or copies before the
-    shuffle, so a hot path cannot swamp one task); the file contents only
-    pass through a hash join against the winners and are never sorted.  See
+    aggregation folds a path with many versions or copies before the shuffle);
+    the other versions are left out where their contents are read.  See
     :func:`textloom.sources.latest.latest_rows`.
     """
     return latest_rows(text_files, PATH_KEY, ["modified_at", "file_id"])

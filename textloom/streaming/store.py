@@ -1,22 +1,12 @@
-"""Exactly-once state and result tables for ``foreachBatch``.
+"""Result tables that are written again and again.
 
 Two layouts.  :class:`ChangeLog` appends each micro-batch's changed rows
 and merges on read, so a write costs the size of the change; now and then the
 log is folded into one table, which later reads start from.
-:class:`TableStore` keeps full versions and serves jobs that must read and
-rewrite their own state table in every micro-batch.
-
-TableStore:
-
-Micro-batch ``e`` reads the latest version of a table at or below ``e`` and
-writes version ``e + 1`` in full.  Spark replays an unfinished epoch with the
-same input, so a replay rewrites the same version from the same base: the
-result is exactly once even when a stop or an executor loss interrupts a
-write.  A reader takes the newest version whose write completed.
-
-Versions are whole tables, which keeps each upsert a plain anti-join and
-union.  Old versions written by the same store object are removed, keeping
-the two newest, so replays always find their base.
+:class:`TableStore` keeps full versions: a write makes a new one beside the old,
+and a reader takes the newest version whose write completed, so nobody ever
+sees half a table.  Versions that the same store object wrote are removed once
+two newer ones exist.
 """
 
 from __future__ import annotations
