@@ -32,7 +32,7 @@ class Member(NamedTuple):
 def _directory(read_at: ReadAt, size: int) -> bytes:
     tail_start = max(0, size - END.size - 0xFFFF)
     tail = read_at(tail_start, size - tail_start)
-    at = tail.rfind(b"PK\x05\x06")
+    at = tail.rfind(b"PK\x05\x06", 0, len(tail) - END.size + 4)  # a whole record must fit behind it
     while at >= 0 and at + END.size + END.unpack_from(tail, at)[-1] != len(tail):
         at = tail.rfind(b"PK\x05\x06", 0, at)  # the signature also occurred in the comment
     if at < 0:
