@@ -17,3 +17,15 @@ def test_text_of_two_templates_and_odd_pages(spark):
     assert got[105] == "Long text number 5 with many words\n\nInner 5"
     assert got[200] == got[201] == "" and got[202] == "just text <b>" and got[204] == "No template"
     assert webtext.extract_main_text(df.limit(0)).count() == 0
+
+
+def texts_of(spark, pages):
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in webtext.extract_main_text(df).collect()}
+
+
+def test_two_templates_on_one_host(spark):
+    news = "<body><div class=masthead>The Example</div><div class=story><h1>News {0}</h1><p>Text {0}</p></div><div class=most-read>One, two</div></body>"
+    shop = "<body><div class=top>Shop</div><div class=item>Item {0}</div><div class=price>Price {0}</div><div class=author>By us</div></body>"
+    got = texts_of(spark, [(i, "http://both.example", (news if i % 5 < 3 else shop).format(i)) for i in range(50)])
+    assert got == {i: f"News {i}\n\nText {i}" if i % 5 < 3 else f"Item {i}\n\nPrice {i}" for i in range(50)}

@@ -1,17 +1,15 @@
 """Main text of web pages by template deduction.
 
-Pages of one host come from few templates.  Every container element of a page
-is a token, named by its path.  Tokens that occur equally often on the same
-pages form an equivalence class; the class whose tokens occur once on nearly
-every page of the host is the frame of the template.  Classes that repeat on a
-page, such as the entries of a list, nest in the element of the frame around
-them.  What the template leaves open are slots, one for each element of the
-frame, and the slot that takes most of the text over all pages of the host
-holds the main text.
-
-Occurrence vectors are never collected.  Two tokens have equal vectors if the
-sums of a hash of (page, count) over all pages are equal, and sums are built
-up in parts, however many pages a host has.
+Pages of one host come from few templates.  Every container element is named by
+its path.  A template fills some containers with the same text on page after
+page, such as a masthead or a list of the most read articles; others get a new
+text on every page.  Each container is judged over the pages it stands on, so a
+host may have any number of templates, and a page is read by the containers it
+has itself.  What repeats goes, and all that is left is main text.
+
+Texts are never collected.  A container repeats if it has at most half as many
+different texts as there are different pages with it, and both are counted by
+sketches that are built up in parts, however many pages a host has.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from html.parser import HTMLParser
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,22 +35,31 @@ CONTAINERS = frozenset(
     "html head body article main section div aside nav header footer form menu dialog table ul ol dl figure fieldset "
     "script style noscript template iframe svg button select textarea title".split()
 )
-# Containers that never hold main text, by element or by a word in class, id or role.
-OUTSIDE = frozenset(
-    "head nav header footer aside form menu dialog script style noscript template iframe svg button select textarea title "
+# Elements that never hold main text.
+OUTSIDE = frozenset("head nav footer aside menu dialog script style noscript template iframe svg button select textarea title".split())
+# Elements, and words in class, id or role, of containers that rarely hold main text.
+DOUBTFUL = frozenset(
+    "nav header footer aside form menu dialog "
     "ad ads advert adverts advertisement banner sponsor sponsored promo promotion cookie cookies consent notice notices popup modal overlay "
     "newsletter subscribe navbar navigation breadcrumb breadcrumbs sidebar widget comment comments reply replies respond disqus "
     "share sharing social related login signup search".split()
 )
-FRAME_SHARE = 0.9  # share of a host's pages on which an element of the frame occurs
+WHOLE = frozenset()  # elements that are never doubtful
+MOST = 1.0  # a doubtful container counts if it holds more than this share of the text
+REPEATS = 0.5  # different texts for each different page, at most, in a container whose text repeats
+LEAST_PAGES = 3  # different pages that can show that a text repeats
+LEAST_SHARE = 0.001  # share of a host's pages with a container, below which it is not judged
+LEAST_LEFT = 0.1  # share of a page's text that is left at least when repeated text goes
+TOKENS = "tokens array<struct<path:string,text:long,page:long,inside:long,chars:long>>"
 ANY_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)"
 
 
 @lru_cache(maxsize=10_000)
 def _label(tag: str, names: str) -> tuple[str, bool]:
-    """An element's name for its path, without digits, and whether main text may be in it."""
-    words = [w for w in re.split(r"[^a-z]+", names.lower()) if w]
-    return ".".join([tag, *words]), not OUTSIDE.intersection([tag, *words])
+    """An element's name for its path, without digits, and whether it is doubtful."""
+    words = [tag, *(w for w in re.split(r"[^a-z]+", names.lower()) if w)]
+    doubts = DOUBTFUL.intersection(words)
+    return ".".join(words), tag not in WHOLE and bool(doubts)
 
 
 class _Page(HTMLParser):
@@ -59,19 +67,25 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, whether main text may be in it
-        self.paths: dict[str, int] = {}
+        self.open: list[tuple[str, str, bool, tuple[str, ...]]] = []  # tag, path, whether main text may be in it, doubtful paths around
         self.blocks: list[tuple[str, str]] = []
+        self.doubts: dict[str, tuple[str, ...]] = {"": ()}  # by path of a block
+        self.inside: dict[str, int] = {}  # characters in each doubtful path
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self._end_block()
+        self.chars = sum(len(t) for _, t in self.blocks)
 
     def _end_block(self) -> None:
         if self.text:
-            words = "".join(self.text).split()
-            if words:
-                self.blocks.append((self.open[-1][1] if self.open else "", " ".join(words)))
+            block = " ".join("".join(self.text).split())
+            if block:
+                _, path, _, doubts = self.open[-1] if self.open else ("", "", True, ())
+                self.blocks.append((path, block))
+                self.doubts[path] = doubts
+                for d in doubts:
+                    self.inside[d] = self.inside.get(d, 0) + len(block)
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,11 +95,10 @@ class _Page(HTMLParser):
             return
         self._end_block()
         if tag in CONTAINERS:
-            label, inside = _label(tag, " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
-            _, above, allowed = self.open[-1] if self.open else ("", "", True)
+            _, above, allowed, doubts = self.open[-1] if self.open else ("", "", True, ())
+            label, doubtful = _label(tag, " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
             path = f"{above}/{label}"
-            self.open.append((tag, path, allowed and inside))
-            self.paths[path] = self.paths.get(path, 0) + 1
+            self.open.append((tag, path, allowed and tag not in OUTSIDE, (*doubts, path) if doubtful else doubts))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -106,16 +119,26 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def main_text(html: str, slot: str | None) -> str:
-    """Blocks of the page in the template's main slot, joined by empty lines.
+    def counted(self, shut: frozenset[str] = frozenset()) -> list[tuple[str, str]]:
+        """Blocks outside doubtful containers, and in those that hold most of the
+        page's text unless they are ``shut``."""
+        out = {d for d, n in self.inside.items() if d in shut or n <= MOST * self.chars}
+        return [(path, t) for path, t in self.blocks if out.isdisjoint(self.doubts[path])]
 
-    On a page without that slot all text outside menus, notices and the like
-    counts.
+
+def main_text(html: str, repeated: frozenset[str] = frozenset(), shut: frozenset[str] = frozenset()) -> str:
+    """The page's main text, its blocks joined by empty lines.
+
+    ``repeated`` are paths whose text the template repeats, ``shut`` doubtful
+    ones that hold little of the text on most pages.  If hardly any text would
+    be left, what repeats is the page's text.
     """
     page = _Page(html)
-    if slot and slot in page.paths:
-        return "\n\n".join(t for path, t in page.blocks if path == slot or path.startswith(slot + "/"))
-    return "\n\n".join(t for _, t in page.blocks)
+    blocks = page.counted(shut) or page.counted()
+    own = {path for path, _ in blocks if path not in repeated}
+    if sum(len(t) for path, t in blocks if path in own) >= LEAST_LEFT * sum(len(t) for _, t in blocks):
+        blocks = [(path, t) for path, t in blocks if path in own]
+    return "\n\n".join(t for _, t in blocks)
 
 
 def host_of(url: str | Column) -> Column:
@@ -124,37 +147,50 @@ def host_of(url: str | Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(address, ANY_HOST, 1), F.lit("")))
 
 
-def main_slots(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
-    """(host, slot): the path of the main slot in the template of each host."""
+def templates(pages: DataFrame, html: str = "html") -> DataFrame:
+    """(host, known): the paths whose text repeats on the host's pages, then ``|``
+    and the doubtful paths that hold little of the text, parted by spaces."""
 
-    def work(texts: list[str]) -> list[pa.Array]:
+    def work(texts: list[str]) -> list[list]:
         rows = []
         for text in texts:
-            page, chars = _Page(text), {}
+            page, own = _Page(text), {}
             for path, block in page.blocks:
-                chars[path] = chars.get(path, 0) + len(block)
-            rows.append([{"path": p, "n": n, "chars": chars.get(p, 0)} for p, n in page.paths.items()])
+                own[path] = crc32(block.encode("utf-8", "replace"), own.get(path, 0))
+            whole = crc32(repr(sorted(own.items())).encode())
+            found = [{"path": p, "text": t, "page": whole} for p, t in own.items()]
+            rows.append(found + [{"path": p, "inside": n, "chars": page.chars} for p, n in page.inside.items()])
         return [rows]
 
-    keyed = pages.select(F.struct(host_of("url").alias("host"), F.col(key).alias("page")).alias("at"), F.col(html).alias("html"))
-    found = map_texts(keyed, work, "tokens array<struct<path:string,n:int,chars:int>>", "at", "html")
-    tokens = found.select("at.host", "at.page", F.explode("tokens").alias("t")).select("host", "page", "t.*")
-    vector = F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector")
+    found = map_texts(pages.select(host_of("url").alias("host"), F.col(html).alias("html")), work, TOKENS, "host", "html")
+    tokens = found.select("host", F.explode("tokens").alias("t")).select("host", "t.*")
     counted = staged(
-        tokens.groupBy("host", "path").agg(vector, F.count("*").alias("pages"), F.max("n").alias("most"), F.sum("chars").alias("chars")), "webtext"
+        tokens.groupBy("host", "path").agg(
+            F.count("page").alias("n"),
+            F.approx_count_distinct("text").alias("texts"),
+            F.approx_count_distinct("page").alias("pages"),
+            F.count("inside").alias("n_doubtful"),
+            F.sum("inside").alias("inside"),
+            F.sum("chars").alias("chars"),
+            F.max(F.col("inside") > MOST * F.col("chars")).alias("ever_most"),
+        ),
+        "webtext",
     )
-    # An element of the frame stands once on a page; its class holds the tokens with the same vector.
-    classes = counted.where("most = 1").groupBy("host", "vector").agg(F.max("pages").alias("pages"))
-    size = counted.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    frame = classes.join(size, "host").where(F.col("pages") >= FRAME_SHARE * F.col("host_pages")).select("host", "vector")
-    frame = staged(counted.where("most = 1").join(frame, ["host", "vector"], "left_semi").select("host", F.col("path").alias("slot")), "webtext")
-    # A path's text belongs to the innermost element of the frame around it.
-    steps = F.split("path", "/")
-    around = F.explode(F.transform(F.sequence(F.lit(2), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/")))
-    nested = counted.where("chars > 0").select("host", "path", "chars", around.alias("slot")).join(frame, ["host", "slot"])
-    placed = nested.groupBy("host", "path", "chars").agg(F.max_by("slot", F.length("slot")).alias("slot"))
-    filled = placed.groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
-    return filled.groupBy("host").agg(F.max_by("slot", F.struct("chars", "slot")).alias("slot"))
+    size = counted.groupBy("host").agg(F.max(F.greatest("n", "n_doubtful")).alias("size"))
+    judged = counted.join(size, "host").where(F.greatest("n", "n_doubtful") >= LEAST_SHARE * F.col("size"))
+    repeats = (F.col("pages") >= LEAST_PAGES) & (F.col("texts") <= REPEATS * F.col("pages"))
+    shut = F.col("ever_most") & (F.col("inside") <= MOST * F.col("chars"))
+
+    def paths(condition: Column) -> Column:
+        return F.array_join(F.array_sort(F.collect_list(F.when(condition, F.col("path")))), " ")
+
+    return judged.where(repeats | shut).groupBy("host").agg(F.concat(paths(repeats), F.lit("|"), paths(shut)).alias("known"))
+
+
+@lru_cache(maxsize=1000)
+def _paths(known: str) -> tuple[frozenset[str], frozenset[str]]:
+    repeated, _, shut = known.partition("|")
+    return frozenset(repeated.split(" ")) if repeated else frozenset(), frozenset(shut.split())
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
@@ -162,15 +198,15 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", html: str = "html"
 
     Pages whose address has no host count as one host.
     """
-    slots = staged(main_slots(pages, key, html), "webtext")
+    found = staged(templates(pages, html), "webtext")
     # Large hosts are dealt over many tasks: each page meets one of 64 copies of its host's row.
     salt = F.pmod(F.xxhash64(key), F.lit(64)).cast("int").alias("salt")
-    copies = slots.select("host", "slot", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("salt"))
+    copies = found.select("host", "known", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("salt"))
     placed = pages.select(key, "url", F.col(html).alias("html"), host_of("url").alias("host"), salt).join(copies, ["host", "salt"], "left")
-    page = F.concat(F.coalesce("slot", F.lit("")), F.lit("\n"), F.coalesce("html", F.lit("")))
+    page = F.concat(F.coalesce("known", F.lit("")), F.lit("\n"), F.coalesce("html", F.lit("")))
     packed = placed.select(F.struct(F.col(key), "url").alias("at"), page.alias("page"))
 
     def work(texts: list[str]) -> list[list[str]]:
-        return [[main_text(html, slot) for slot, _, html in (t.partition("\n") for t in texts)]]
+        return [[main_text(html, *_paths(known)) for known, _, html in (t.partition("\n") for t in texts)]]
 
     return map_texts(packed, work, "text string", "at", "page").select("at.*", "text")
