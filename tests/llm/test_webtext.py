@@ -24,6 +24,18 @@ def texts_of(spark, pages):
     return {r.page_id: r.text for r in webtext.extract_main_text(df).collect()}
 
 
+def test_an_article_stays_whole(spark):
+    long = "many words of the article " * 9
+    inner = "<body><div>Masthead</div><article><header><h1>Title {0}</h1></header><p>Lead {0}</p><div class=content>" + long + "{0}</div></article></body>"
+    parts = "<body><article><section class=intro>Intro {0}</section><section class=long>" + long + "{0}</section><section class=note>Note</section></article></body>"
+    single = "<body><div class=post><p>Short text</p><ul><li>" + long + "</ul><p>End</p></div></body>"
+    pages = [(i, "http://inner.example", inner.format(i)) for i in range(9)] + [(10 + i, "http://parts.example", parts.format(i)) for i in range(9)]
+    got = texts_of(spark, [*pages, (20, "http://single.example", single)])
+    assert got[4] == f"Title 4\n\nLead 4\n\n{long}4"
+    assert got[14] == f"Intro 4\n\n{long}4\n\nNote"
+    assert got[20] == f"Short text\n\n{long.strip()}\n\nEnd"
+
+
 def test_two_templates_on_one_host(spark):
     news = "<body><div class=masthead>The Example</div><div class=story><h1>News {0}</h1><p>Text {0}</p></div><div class=most-read>One, two</div></body>"
     shop = "<body><div class=top>Shop</div><div class=item>Item {0}</div><div class=price>Price {0}</div><div class=author>By us</div></body>"

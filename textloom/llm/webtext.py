@@ -5,7 +5,8 @@ its path.  A template fills some containers with the same text on page after
 page, such as a masthead or a list of the most read articles; others get a new
 text on every page.  Each container is judged over the pages it stands on, so a
 host may have any number of templates, and a page is read by the containers it
-has itself.  What repeats goes, and all that is left is main text.
+has itself.  What repeats goes, and all that is left is main text.  An article,
+or a container with text of its own, stays whole with all that stands in it.
 
 Texts are never collected.  A container repeats if it has at most half as many
 different texts as there are different pages with it, and both are counted by
@@ -55,10 +56,13 @@ ANY_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)"
 
 
 @lru_cache(maxsize=10_000)
-def _label(tag: str, names: str) -> tuple[str, bool]:
-    """An element's name for its path, without digits, and whether it is doubtful."""
+def _label(tag: str, names: str, in_article: bool) -> tuple[str, bool]:
+    """An element's name for its path, without digits, and whether it is doubtful.
+
+    The header of an article holds its headline.
+    """
     words = [tag, *(w for w in re.split(r"[^a-z]+", names.lower()) if w)]
-    doubts = DOUBTFUL.intersection(words)
+    doubts = DOUBTFUL.intersection(words) - ({"header"} if in_article else set())
     return ".".join(words), tag not in WHOLE and bool(doubts)
 
 
@@ -96,7 +100,7 @@ class _Page(HTMLParser):
         self._end_block()
         if tag in CONTAINERS:
             _, above, allowed, doubts = self.open[-1] if self.open else ("", "", True, ())
-            label, doubtful = _label(tag, " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
+            label, doubtful = _label(tag, " ".join(v for k, v in attrs if v and k in ("class", "id", "role")), "/article" in above)
             path = f"{above}/{label}"
             self.open.append((tag, path, allowed and tag not in OUTSIDE, (*doubts, path) if doubtful else doubts))
 
@@ -126,6 +130,12 @@ class _Page(HTMLParser):
         return [(path, t) for path, t in self.blocks if out.isdisjoint(self.doubts[path])]
 
 
+def _holder(path: str) -> str:
+    """The outermost article around a path, or the path itself."""
+    found = re.match(r".*?/article(?=[./]|$)[^/]*", path)
+    return found[0] if found else path
+
+
 def main_text(html: str, repeated: frozenset[str] = frozenset(), shut: frozenset[str] = frozenset()) -> str:
     """The page's main text, its blocks joined by empty lines.
 
@@ -137,7 +147,8 @@ def main_text(html: str, repeated: frozenset[str] = frozenset(), shut: frozenset
     blocks = page.counted(shut) or page.counted()
     own = {path for path, _ in blocks if path not in repeated}
     if sum(len(t) for path, t in blocks if path in own) >= LEAST_LEFT * sum(len(t) for _, t in blocks):
-        blocks = [(path, t) for path, t in blocks if path in own]
+        whole = tuple(_holder(path) + "/" for path in own if not re.search(r"(^|/(html|body)[^/]*)$", path))
+        blocks = [(path, t) for path, t in blocks if path in own or (path + "/").startswith(whole)]
     return "\n\n".join(t for _, t in blocks)
 
 
