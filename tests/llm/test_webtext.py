@@ -36,6 +36,24 @@ def test_an_article_stays_whole(spark):
     assert got[20] == f"Short text\n\n{long.strip()}\n\nEnd"
 
 
+def test_names_of_the_layout_do_not_empty_a_page(spark):
+    layouts = [
+        "<body class=right-sidebar><p>Text {0}</p></body>",
+        "<body><main class=with-sidebar><p>Text {0}</p></main></body>",
+        "<body><article class='post has-comments'><p>Text {0}</p></article></body>",
+        "<body><div id=search-results><p>Text {0}</p><div class=share>Tell</div></div></body>",
+        "<body><form id=page><p>Text {0}</p></form></body>",
+    ]
+    got = texts_of(spark, [(10 * k + i, f"http://host{k}.example", page.format(i)) for k, page in enumerate(layouts) for i in range(5)])
+    assert got == {10 * k + i: f"Text {i}" for k in range(len(layouts)) for i in range(5)}
+
+
+def test_comments_longer_than_one_text_stay_out(spark):
+    page = "<body><div class=post>A text with some words {0}</div><div class=comments>{1}</div></body>"
+    got = texts_of(spark, [(i, "http://talk.example", page.format(i, "Nonsense " * (9 if i == 3 else 1))) for i in range(9)])
+    assert got[3] == "A text with some words 3"
+
+
 def test_two_templates_on_one_host(spark):
     news = "<body><div class=masthead>The Example</div><div class=story><h1>News {0}</h1><p>Text {0}</p></div><div class=most-read>One, two</div></body>"
     shop = "<body><div class=top>Shop</div><div class=item>Item {0}</div><div class=price>Price {0}</div><div class=author>By us</div></body>"

@@ -20,7 +20,6 @@ from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +44,8 @@ DOUBTFUL = frozenset(
     "newsletter subscribe navbar navigation breadcrumb breadcrumbs sidebar widget comment comments reply replies respond disqus "
     "share sharing social related login signup search".split()
 )
-WHOLE = frozenset()  # elements that are never doubtful
-MOST = 1.0  # a doubtful container counts if it holds more than this share of the text
+WHOLE = frozenset("html body main article".split())  # never doubtful: their names tell of the page's layout
+MOST = 0.5  # a doubtful container counts if it holds more than this share of the text
 REPEATS = 0.5  # different texts for each different page, at most, in a container whose text repeats
 LEAST_PAGES = 3  # different pages that can show that a text repeats
 LEAST_SHARE = 0.001  # share of a host's pages with a container, below which it is not judged
