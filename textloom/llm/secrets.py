@@ -159,7 +159,10 @@ def _without_hints(seen: str, random: np.random.Generator) -> str:
 
 def labelled_findings(docs: DataFrame, limit: int = TRAINING_FINDINGS, key: str = "doc_id", text: str = "text") -> tuple[list[str], list[int]]:
     """Windows and labels to train on: the patterns' findings and other
-    candidates, at most ``limit`` of each, drawn by hash over all documents."""
+    candidates, at most ``limit`` of each, drawn by hash over all documents.
+
+    A window that many documents share counts once.
+    """
 
     def work(texts: list[str]) -> list[pa.Array]:
         known, other = [], []
@@ -174,7 +177,7 @@ def labelled_findings(docs: DataFrame, limit: int = TRAINING_FINDINGS, key: str
     found = map_texts(docs, work, "known array<string>, other array<string>", key, text)
     rows = []
     for label, column in ((1, "known"), (0, "other")):
-        drawn = found.select(F.explode(column).alias("window")).orderBy(F.xxhash64("window"), "window").limit(limit)
+        drawn = found.select(F.explode(column).alias("window")).distinct().orderBy(F.xxhash64("window"), "window").limit(limit)
         rows += [(r.window, label) for r in drawn.collect()]
     random = np.random.default_rng(0)
     mixed = rows + [(_without_hints(w, random) if label else "\0" * BEFORE + w[BEFORE:], label) for w, label in rows[::2]]
