@@ -2,11 +2,11 @@
 
 The patterns find assignments to names such as ``password``, access key ids
 and long hexadecimal runs; what they find always counts.  Every other long run
-of key-like characters with a digit is a candidate.  A character convolutional
-network reads each candidate with the text around it.  It is trained on
-labelled findings: by default those of the patterns against all other
-candidates.  Half of them appear again with the context blanked and the key's
-characters drawn anew, so that the network also learns what a key looks like.
+of key-like characters with a digit is a candidate.  A character
+convolutional network reads each candidate's start and end with the text around
+it.  It is trained on labelled findings: by default those of the patterns
+against all other candidates.  Keys appear again with characters drawn anew, in blank context or in that of other candidates, so that the
+network also learns what a key looks like.
 Its threshold is the highest that still finds a set share of held-back findings.
 """
 
@@ -33,7 +33,9 @@ RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
 KINDS = ("assign", "access", "hex", "learned")
 
-BEFORE, INSIDE = 24, 40  # characters that the network sees before a candidate, and from its start on
+# Characters that the network sees before a candidate, from its start, up to its end, and after it.
+BEFORE, HEAD, TAIL, AFTER = 24, 24, 16, 16
+ALPHABETS = (ascii_letters + digits,)  # of keys drawn for training
 VECTOR, WIDTH, FILTERS = 8, 5, 24
 TURNS, RATE = 40, 0.02
 TRAINING_FINDINGS = 1500  # of each class, at most
@@ -57,14 +59,17 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return spans, free
 
 
-def window(text: str, start: int) -> str:
-    return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start : start + INSIDE].ljust(INSIDE, "\0")
+def window(text: str, start: int, end: int) -> str:
+    """A candidate as the network sees it; of a long one the middle is left out."""
+    before, head = text[max(0, start - BEFORE) : start], text[start : min(end, start + HEAD)]
+    tail, after = text[max(start + HEAD, end - TAIL) : end], text[end : end + AFTER]
+    return before.rjust(BEFORE, "\0") + head.ljust(HEAD, "\0") + tail.rjust(TAIL, "\0") + after.ljust(AFTER, "\0")
 
 
 def _codes(windows: Sequence[str]) -> np.ndarray:
     """Characters as 0..127, all beyond ASCII as 127."""
     codes = np.frombuffer("".join(windows).encode("utf-32-le"), dtype=np.uint32)
-    return np.minimum(codes, 127).astype(np.int64).reshape(len(windows), BEFORE + INSIDE)
+    return np.minimum(codes, 127).astype(np.int64).reshape(len(windows), BEFORE + HEAD + TAIL + AFTER)
 
 
 @dataclass
@@ -150,11 +155,17 @@ def _calibrate(net: Network, raw: np.ndarray, y: np.ndarray) -> None:
     net.slope, net.shift = a / spread, b - a * float(raw.mean()) / spread
 
 
-def _without_hints(seen: str, random: np.random.Generator) -> str:
-    """A key's window with blank context before it and other random characters."""
-    length = re.match(r"[A-Za-z0-9+/_.=-]*", seen[BEFORE:]).end()
-    key = "".join(random.choice(list(ascii_letters + digits), length))
-    return "\0" * BEFORE + key + seen[BEFORE + length :]
+def _alone(seen: str) -> str:
+    """A window with blank context."""
+    return "\0" * BEFORE + seen[BEFORE:-AFTER] + "\0" * AFTER
+
+
+def _redrawn(seen: str, signs: str, around: str, random: np.random.Generator) -> str:
+    """A key's window with random ``signs`` as its characters and the context of
+    the window ``around``; every other one is cut to a short key."""
+    key = "".join(c if c == "\0" else random.choice(list(signs)) for c in seen[BEFORE:-AFTER])
+    end = random.integers(16, HEAD + 1) if random.random() < 0.5 else len(key)
+    return around[:BEFORE] + key[:end].ljust(len(key), "\0") + around[-AFTER:]
 
 
 def labelled_findings(docs: DataFrame, limit: int = TRAINING_FINDINGS, key: str = "doc_id", text: str = "text") -> tuple[list[str], list[int]]:
@@ -169,9 +180,9 @@ def labelled_findings(docs: DataFrame, limit: int = TRAINING_FINDINGS, key: str
         for t in texts:
             spans, free = pattern_spans(t)
             # An assignment's value starts after its name; the other kinds start with the key.
-            starts = {m.start(2) for m in ASSIGN.finditer(t) if len(m[2]) >= 8} if any(k == 0 for *_, k in spans) else set()
-            known.append([window(t, s) for s in sorted(starts | {s for s, _, k in spans if k})])
-            other.append([window(t, s) for s, _ in free])
+            values = {m.span(2) for m in ASSIGN.finditer(t) if len(m[2]) >= 8} if any(k == 0 for *_, k in spans) else set()
+            known.append([window(t, a, b) for a, b in sorted(values | {(a, b) for a, b, k in spans if k})])
+            other.append([window(t, a, b) for a, b in free])
         return [pa.array(known, pa.list_(pa.string())), pa.array(other, pa.list_(pa.string()))]
 
     found = map_texts(docs, work, "known array<string>, other array<string>", key, text)
@@ -180,7 +191,11 @@ def labelled_findings(docs: DataFrame, limit: int = TRAINING_FINDINGS, key: str
         drawn = found.select(F.explode(column).alias("window")).distinct().orderBy(F.xxhash64("window"), "window").limit(limit)
         rows += [(r.window, label) for r in drawn.collect()]
     random = np.random.default_rng(0)
-    mixed = rows + [(_without_hints(w, random) if label else "\0" * BEFORE + w[BEFORE:], label) for w, label in rows[::2]]
+    others = [w for w, label in rows if not label]
+    # Keys without a name before them stand in blank context or in that of any other candidate.
+    contexts = [_alone(w) if i % 2 else w for i, w in enumerate(others)] or [_alone(w) for w, _ in rows]
+    mixed = rows + [(_alone(w), 0) for w in others]
+    mixed += [(_redrawn(w, signs, contexts[random.integers(len(contexts))], random), 1) for w, label in rows if label for signs in ALPHABETS]
     order = random.permutation(len(mixed))
     return [mixed[i][0] for i in order], [mixed[i][1] for i in order]
 
@@ -191,7 +206,7 @@ def all_spans(texts: Sequence[str], net: Network | None) -> list[list[Span]]:
     candidates = [(i, a, b) for i, (_, free) in enumerate(found) for a, b in free]
     spans = [s for s, _ in found]
     if net and candidates:
-        scores = net.scores([window(texts[i], a) for i, a, _ in candidates])
+        scores = net.scores([window(texts[i], a, b) for i, a, b in candidates])
         for (i, a, b), score in zip(candidates, scores):
             if score >= net.threshold:
                 spans[i].append((a, b, 3))
