@@ -2,10 +2,11 @@
 
 The patterns find assignments to names such as ``password``, access key ids
 and long hexadecimal runs; what they find always counts.  Every other long run
-of key-like characters with a digit is a candidate.  A character
+of key-like characters is a candidate, long plain words too.  A character
 convolutional network reads each candidate's start and end with the text around
 it.  It is trained on labelled findings: by default those of the patterns
-against all other candidates.  Keys appear again with characters drawn anew, in blank context or in that of other candidates, so that the
+against all other candidates.  Keys appear again with characters drawn anew from
+several alphabets, in blank context or in that of other candidates, so that the
 network also learns what a key looks like.
 Its threshold is the highest that still finds a set share of held-back findings.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,11 @@ ASSIGN_NAMES = ("passw", "secret", "token", "api")  # a text without these has n
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
 KINDS = ("assign", "access", "hex", "learned")
 
 # Characters that the network sees before a candidate, from its start, up to its end, and after it.
 BEFORE, HEAD, TAIL, AFTER = 24, 24, 16, 16
-ALPHABETS = (ascii_letters + digits,)  # of keys drawn for training
+ALPHABETS = (ascii_letters + digits, ascii_letters, ascii_lowercase)  # of keys drawn for training
 VECTOR, WIDTH, FILTERS = 8, 5, 24
 TURNS, RATE = 40, 0.02
 TRAINING_FINDINGS = 1500  # of each class, at most
@@ -55,7 +55,7 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
         spans += [(*m.span(), 1) for m in ACCESS.finditer(text, start, end) if len(m[0]) >= 16]
         spans += [(*m.span(), 2) for m in HEX.finditer(text, start, end) if len(m[0]) >= 32]
     spans.sort(key=lambda s: (s[0], s[2]))
-    free = [(a, b) for a, b in runs if DIGIT.search(text, a, b) and not any(s < b and a < e for s, e, _ in spans)]
+    free = [(a, b) for a, b in runs if not any(s < b and a < e for s, e, _ in spans)]
     return spans, free
 
 
