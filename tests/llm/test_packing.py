@@ -40,6 +40,15 @@ def test_every_token_lies_in_one_full_sequence(spark, make_docs, tokenizer_dir):
     assert packing.pack_documents(make_docs(texts).limit(0), tokenizer).count() == 0
 
 
+def test_long_runs_of_white_space(spark, tokenizer_dir):
+    tokenizer = packing.Tokenizer.load(spark, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    known = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    n = packing.LONG_RUN
+    for text in ("a" + " " * n + "b", " " * n, "a \n" + "\n" * n + "\nb", "x" + "\t " * n + "é" + "\u3000" * n + " y", " " * (n - 1) + "1"):
+        assert tokenizer.encode(text).tolist() == known.encode(text, add_special_tokens=False).ids
+    assert len(tokenizer.encode("a" + " " * 5_000_000 + "b")) == 5_000_001
+
+
 def test_least_squares_meets_its_conditions():
     random = np.random.default_rng(0)
     for _ in range(30):

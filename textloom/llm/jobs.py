@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe, chat, exact, packing, quality, secrets, simhash, toxicity, warc, webtext
+from textloom.llm import bpe, chat, exact, packing, quality, secrets, simhash, tokenfiles, toxicity, warc, webtext, whitening
 from textloom.session import new_run_dir
 from textloom.sources.tables import read_table
 
@@ -143,3 +143,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training dialogue for each of its speakers."""
     return chat.perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four principal axes of all distinct ones, at unit
+    variance.  A deviation beyond 64 bits is null."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"), components=4)
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents as Parquet files and read them back:
+    place, number and checksum of each document's ids."""
+    tokenizer = packing.Tokenizer.load(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
+    path = new_run_dir(spark, "tokens")
+    tokenfiles.write_token_files(read_table(spark, data_dir, "documents"), tokenizer, path, end_id=2)
+    return tokenfiles.with_checksum(tokenfiles.read_token_files(spark, path))

@@ -20,6 +20,7 @@ with the table.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from textloom.llm.arrow import chunks
-from textloom.llm.bpe import read_ranks
+from textloom.llm.bpe import WHITE_SPACE, read_ranks
 
 SIZES = 32  # sizes to which lengths are rounded up
 DEPTH = 4  # most pieces in a planned sequence
@@ -43,6 +44,10 @@ TASK_SEQUENCES = 1 << 40  # sequence ids that each task has for itself
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The library's pattern search runs out of stack on longer runs of white space.
+LONG_RUN = 50_000
+_LONG_RUNS = re.compile(f"[{WHITE_SPACE}]{{{LONG_RUN},}}")
+
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}
 
 
@@ -63,7 +68,14 @@ class Tokenizer:
         if self.digest not in _ENCODINGS:
             ranks = read_ranks(self.content.value)
             _ENCODINGS[self.digest] = tiktoken.Encoding(self.digest, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return _ENCODINGS[self.digest].encode_to_numpy(text, disallowed_special=())
+        known = _ENCODINGS[self.digest]
+        ids, at = [], 0
+        for run in _LONG_RUNS.finditer(text) if len(text) >= LONG_RUN else ():
+            # The split rule makes one piece of a run, but for the last character before a word.
+            end = run.end() - (run.end() < len(text))
+            ids += [known.encode_to_numpy(text[at : run.start()], disallowed_special=()), known._encode_single_piece(text[run.start() : end])]
+            at = end
+        return np.concatenate([*ids, known.encode_to_numpy(text[at:], disallowed_special=())]).astype(np.uint32)
 
 
 @cache
