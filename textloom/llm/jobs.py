@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe, chat, exact, packing, quality, secrets, simhash, tokenfiles, toxicity, warc, webtext, whitening
+from textloom.llm import bpe, chat, collocations, exact, packing, quality, secrets, simhash, tokenfiles, toxicity, warc, webtext, whitening
 from textloom.session import new_run_dir
 from textloom.sources.tables import read_table
 
@@ -159,3 +159,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "tokens")
     tokenfiles.write_token_files(read_table(spark, data_dir, "documents"), tokenizer, path, end_id=2)
     return tokenfiles.with_checksum(tokenfiles.read_token_files(spark, path))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that stick together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), least=30, top=2000)
