@@ -87,7 +87,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
     key = rows.columns[1]
-    return rows.join(first, "part").select(key, (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    # A row for each file of some 256 MB of text, so 100 TB make a few megabytes.
+    return rows.join(F.broadcast(first), "part").select(key, (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksum(rows: DataFrame, ids: str = "ids") -> DataFrame:
