@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "text_files", "file_blocks", "shard_lines", "word_lists",
-    "count_batches", "index_batches", "square_tasks", "shard_blocks",
+    "count_batches", "index_batches", "square_tasks", "shard_blocks", "inbox_files",
 ]
 
 

@@ -4,6 +4,8 @@ exchange, pruned scans, no payload shuffle when choosing versions."""
 import os
 
 from textloom.plans import blocks, folders, shards
+from textloom.sources.files import read_files
+from textloom.sources.latest import latest_rows
 
 
 def _plan(df):
@@ -24,9 +26,22 @@ def test_listing_never_reads_content(spark, data_root):
 
 
 def test_few_stale_versions_never_move_content(spark, data_root):
-    df = folders.read_current(spark, os.path.join(data_root, "sf0.01"))
+    df = read_files(folders.text_files(spark, os.path.join(data_root, "sf0.01")))
+    _narrow_below_exchanges(_plan(df))
+
+
+def test_many_stale_versions_never_move_content(spark, scratch):
+    path = os.path.join(scratch, "t")
+    spark.range(0, 40_000, 1, 8).selectExpr("id % 30000 as k", "id as v", "repeat('x', 50) as content").write.parquet(path)
+    df = latest_rows(spark.read.parquet(path), ["k"], ["v"], list_bytes=5_000)
+    assert df.agg({"v": "sum"}).first()[0] == sum(range(10_000, 40_000)) and df.count() == 30_000
     plan = _plan(df)
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert "Union" in plan
+    _narrow_below_exchanges(plan)
+
+
+def _narrow_below_exchanges(plan):
+    assert "BroadcastHashJoin" in plan and "_skipped" in plan
     # Below an exchange only narrow columns are read.
     depth = None
     for line in plan.splitlines():

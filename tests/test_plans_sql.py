@@ -8,7 +8,7 @@ import pytest
 
 from compare import duck, rows_of_duck, rows_of_spark
 
-MODULES = ["folders", "shards", "batches", "squares", "blocks", "streams"]
+MODULES = ["copies", "search", "folders", "shards", "batches", "squares", "blocks", "streams"]
 
 
 def _cases():

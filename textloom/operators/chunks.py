@@ -17,10 +17,12 @@ byte view.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textloom.functions.text import as_byte_text, from_byte_text
+from textloom.functions.text import PIECE_PATTERN, as_byte_text, from_byte_text
 
 MARK = "\ue000"
 
@@ -67,3 +69,29 @@ def chunk_volume(chunks: DataFrame, block_bytes: int, chunk_col: str = "chunk")
         F.coalesce(F.sum(F.octet_length(chunk_col)), F.lit(0)).cast("long").alias("n_bytes"),
     )
     return agg.withColumn("est_mib", F.floor(F.col("n_chunks") * block_bytes / F.lit(1048576)).cast("long"))
+
+
+def content_chunks(
+    df: DataFrame, text_col: str, keep: Sequence[str], trigger_pieces: int = 4, mean_pieces: int = 32
+) -> DataFrame:
+    """(keep..., chunk_no, chunk): chunks whose borders depend on the text around them alone.
+
+    Pieces end just after a space or LF.  A chunk ends where the checksum of the
+    last ``trigger_pieces`` pieces is divisible by ``mean_pieces``.  So a changed
+    word moves only the borders next to it, and copied text gives equal chunks
+    wherever it stands.  The chunks in order are the text.
+    """
+    # Arrays that a lambda refers to are columns of their own, so they are made once a row.
+    split = df.select(*keep, F.regexp_extract_all(text_col, F.lit(PIECE_PATTERN), 0).alias("_p")).where(F.size("_p") > 0)
+
+    def ends_chunk(end: Column) -> Column:
+        first = F.greatest(end - trigger_pieces + 1, F.lit(1))
+        last_pieces = F.array_join(F.slice("_p", first, end - first + 1), "")
+        return (end == F.size("_p")) | (F.crc32(F.encode(last_pieces, "UTF-8")) % mean_pieces == 0)
+
+    def chunk(end: Column, i: Column) -> Column:
+        before = F.coalesce(F.get("_ends", i - 1), F.lit(0))
+        return F.array_join(F.slice("_p", before + 1, end - before), "")
+
+    cut = split.withColumn("_ends", F.filter(F.sequence(F.lit(1), F.size("_p")), ends_chunk))
+    return cut.select(*keep, F.posexplode(F.transform("_ends", chunk)).alias("chunk_no", "chunk"))

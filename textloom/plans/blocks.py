@@ -21,7 +21,7 @@ from textloom.operators.blocks import (
 from textloom.operators.counts import merge_counts, top_k
 from textloom.sinks.text import count_lines
 from textloom.plans.sql_parts import TOKEN_RE
-from textloom.sources.tables import read_table
+from textloom.sources.tables import read_table, spread
 
 BLOCK_BYTES = 16384
 TOP_WORDS = 50
@@ -36,7 +36,8 @@ ft AS (SELECT file_name, decode(unhex(string_agg(hex(block), '' ORDER BY block_n
 
 def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of every block."""
-    return latest_blocks(read_table(spark, data_dir, "file_blocks"))
+    stored = read_table(spark, data_dir, "file_blocks")
+    return spread(latest_blocks(stored), stored)
 
 
 def blocked_file_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

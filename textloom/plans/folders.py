@@ -22,7 +22,7 @@ from textloom.plans.sql_parts import CURRENT_FILES, LINES_OF_CONTENT, TOKENS_OF_
 from textloom.sinks.text import index_lines
 from textloom.sources.files import PATH_KEY, current_versions, read_files, skip_reason
 from textloom.sources.latest import latest_rows, sent_if_few
-from textloom.sources.tables import read_table
+from textloom.sources.tables import read_table, spread
 
 CHUNK_BYTES = 256
 PACK_WIDTH = 10
@@ -35,7 +35,8 @@ def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every file a folder job reads."""
-    return read_files(text_files(spark, data_dir))
+    stored = text_files(spark, data_dir)
+    return spread(read_files(stored), stored)
 
 
 # ---------------------------------------------------------------- listing

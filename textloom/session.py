@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing, skew-join splitting and broadcast conversion from measured
@@ -60,3 +60,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "textloom", job, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the checkpoint root and reread,
+    for results that several later steps need."""
+    path = os.path.join(new_run_dir(df.sparkSession, job), "data")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

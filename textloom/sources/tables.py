@@ -20,17 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a CPU-heavy step at least one input split per core.
-
-    A small table stored as one row group is read by a single task; text
-    tokenizing then runs on one core.  Large inputs already have thousands
-    of splits and are returned untouched, so no shuffle is added at scale.
-    Apply it to a file scan (with projections or filters) only: there the
-    split count is known from the file listing without running anything.
+def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """Deal the rows of ``df`` over all cores if ``scan``, the file scan that it
+    comes from, has fewer input splits than there are cores.
+
+    A small table stored as one row group is read by a single task, and
+    tokenizing would then run on one core.  Large inputs already have
+    thousands of splits and stay where they are.  The number of splits is
+    known from the file listing.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if scan.rdd.getNumPartitions() >= cores else df.repartition(cores)
