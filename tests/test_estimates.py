@@ -63,3 +63,24 @@ def test_heavy_hitters_respect_thresholds(spark, data_root, folder):
     must = {k for k, n in per.items() if n >= 0.01 * m[k[0]]}
     assert must <= set(got)
     assert all(per[k] >= 0.005 * m[k[0]] and abs(c - per[k]) <= 0.05 * per[k] for k, c in got.items())
+
+
+def test_few_counters_still_find_every_heavy_value(spark):
+    rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 7 = 0, id % 70, id) as v")  # ten heavy values among unique ones
+    found = sketches.heavy_values(rows, "v", 0.01)
+    assert {r.v: r["count"] for r in found.collect()} == {v: 200_000 // 70 + (v < 200_000 % 70) for v in range(0, 70, 7)}
+    assert sketches.heavy_values(rows.limit(0), "v", 0.01).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weekly_vocabulary_within_five_percent(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    files = pd.read_parquet(os.path.join(data, "text_files.parquet"))
+    words = {}
+    for at, text in zip(files.ingested_at, files.content):
+        words.setdefault(at.date(), set()).update(tokens(text))
+    got = {r.day: r.distinct_words_est for r in sketches.weekly_vocabulary_estimate(spark, data).collect()}
+    assert set(got) == set(words)
+    for day, estimate in got.items():
+        exact = len(set().union(*(w for d, w in words.items() if 0 <= (day - d).days < 7)))
+        assert abs(estimate - exact) <= 0.05 * exact

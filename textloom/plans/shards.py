@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.operators.blocks import block_line_counts, latest_blocks
@@ -28,6 +28,7 @@ from textloom.operators.shards import (
     shard_ids,
 )
 from textloom.sinks.text import count_lines, line_index_lines
+from textloom.session import stored
 from textloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -360,3 +361,26 @@ def log_missing_shards(issues: DataFrame, examples: int = 20) -> int:
             log.warning("missing shard %s/%s", row.shard_dir, row.file_name)
         log.warning("%d shards are missing in all", n)
     return n
+
+
+def folder_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(run, shard_dir): every shard folder numbered from 0 in code-point order,
+    as a stored table."""
+    names = raw_lines(spark, data_dir).select("shard_dir").distinct()
+    # One row per folder, so a single task can number even millions of them.
+    return stored(names.select((F.row_number().over(Window.orderBy("shard_dir")) - 1).alias("run"), "shard_dir"), "folder_numbers")
+
+
+def line_run_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct line of all shard folders with the numbers of the folders
+    that hold it (see :func:`folder_numbers`)."""
+    held = shard_scan(spark, data_dir).select("shard_dir", "line").distinct()
+    numbered = held.join(folder_numbers(spark, data_dir), "shard_dir")
+    return numbered.groupBy("line").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+
+
+LINE_RUN_INDEX_SQL = f"""
+WITH {SHARD_ROWS_SQL},
+d AS (SELECT shard_dir, (row_number() OVER (ORDER BY shard_dir) - 1)::INTEGER AS run FROM (SELECT DISTINCT shard_dir FROM shard_lines))
+SELECT line, list(DISTINCT run ORDER BY run) AS runs FROM sr JOIN d USING (shard_dir) GROUP BY line
+"""

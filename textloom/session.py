@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -36,9 +37,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, which need not have it installed."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package):  # not when imported from an archive that was sent already
+        target = os.path.join(tempfile.mkdtemp(prefix="textloom-"), "textloom")
+        spark.sparkContext.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
