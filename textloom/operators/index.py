@@ -32,8 +32,9 @@ def inverted_index(df: DataFrame, doc_col: str, text_col: str = "text", by: Sequ
 
 
 def index_pairs(index: DataFrame, list_col: str = "files", doc_col: str = "file_name") -> DataFrame:
-    """Flatten posting lists into distinct (word, doc) pairs, dropping empty lists."""
-    return index.select("word", F.explode(list_col).alias(doc_col)).distinct()
+    """Flatten posting lists into distinct (word, doc) pairs, dropping empty lists
+    and missing names."""
+    return index.select("word", F.explode(list_col).alias(doc_col)).where(F.col(doc_col).isNotNull()).distinct()
 
 
 def merge_indexes(*indexes: DataFrame, list_col: str = "files") -> DataFrame:

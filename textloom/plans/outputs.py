@@ -12,6 +12,7 @@ import os
 from pyspark.sql import SparkSession
 
 from textloom.plans import batches, blocks, folders, shards, wordlists
+from textloom.sinks.segments import IndexSegments
 from textloom.sinks.tables import replace_table, save_table, upsert_table
 from textloom.sinks.text import write_corpus, write_lines
 
@@ -73,6 +74,12 @@ def store_merged_index(spark: SparkSession, data_dir: str, table_root: str) -> i
     return replace_table(batches.merge_index_batches(spark, data_dir), table_root)
 
 
+def add_index_batches(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Add newly delivered partial indexes to the segments at ``root``, at a cost that
+    follows the delivery and not the stored index."""
+    IndexSegments(spark, root).add(batches.index_rows(spark, data_dir))
+
+
 def refresh_stored_index(spark: SparkSession, data_dir: str, table_root: str) -> int:
     """Replace the stored index by the 'in' folder index with the batches folded in."""
     return replace_table(batches.refresh_index_with_batches(spark, data_dir), table_root)

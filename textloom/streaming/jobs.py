@@ -95,7 +95,8 @@ def start_index_batch_merge(index_rows: DataFrame, state_dir: str, until_done: b
     """
     spark = index_rows.sparkSession
     out = _log(spark, state_dir, "index", MERGED_INDEX, ["word"])
-    pairs = index_rows.select("word", F.explode("files").alias("file_name")).dropDuplicates(["word", "file_name"])
+    named = index_rows.select("word", F.explode("files").alias("file_name")).where("file_name is not null")
+    pairs = named.dropDuplicates(["word", "file_name"])
     sets = pairs.groupBy("word").agg(F.sort_array(F.collect_list("file_name")).alias("files"))
     return run_batches(sets, lambda batch, epoch: out.write(batch, epoch), state_dir, "update", until_done)
 
