@@ -55,7 +55,13 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
         spans += [(*m.span(), 1) for m in ACCESS.finditer(text, start, end) if len(m[0]) >= 16]
         spans += [(*m.span(), 2) for m in HEX.finditer(text, start, end) if len(m[0]) >= 32]
     spans.sort(key=lambda s: (s[0], s[2]))
-    free = [(a, b) for a, b in runs if not any(s < b and a < e for s, e, _ in spans)]
+    free, furthest, i = [], 0, 0  # both lists are in order, so one walk finds the runs that no span touches
+    for start, end in runs:
+        while i < len(spans) and spans[i][0] < end:
+            furthest = max(furthest, spans[i][1])
+            i += 1
+        if furthest <= start:
+            free.append((start, end))
     return spans, free
 
 
