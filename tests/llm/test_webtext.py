@@ -1,5 +1,7 @@
 """Main text of made-up pages from several templates."""
 
+import time
+
 from textloom.llm import webtext
 
 ARTICLE = "<html><head><title>T{0}</title><style>p{{}}</style></head><body><nav><ul><li>Home</ul></nav><div class='cookie-notice'>We use cookies</div><article><h1>Title {0} &amp; more</h1><p><b>First\n  line {0}<br>goes on<p>Second {0}</p></article><aside>Most read</aside><section class='comments'><p>Nonsense {0}</p></section><footer>Imprint</footer></body></html>"
@@ -59,3 +61,10 @@ def test_two_templates_on_one_host(spark):
     shop = "<body><div class=top>Shop</div><div class=item>Item {0}</div><div class=price>Price {0}</div><div class=author>By us</div></body>"
     got = texts_of(spark, [(i, "http://both.example", (news if i % 5 < 3 else shop).format(i)) for i in range(50)])
     assert got == {i: f"News {i}\n\nText {i}" if i % 5 < 3 else f"Item {i}\n\nPrice {i}" for i in range(50)}
+
+
+def test_pages_with_many_unclosed_elements():
+    started = time.monotonic()
+    page = webtext._Page("<article>" + "<div class=note>x " * 50_000 + "</section>" * 50_000 + "end")
+    assert len(page.blocks) == 50_001 and max(len(path) for path, _ in page.blocks) < 5000
+    assert time.monotonic() - started < 20

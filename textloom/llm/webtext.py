@@ -16,6 +16,7 @@ sketches that are built up in parts, however many pages a host has.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
@@ -50,6 +51,7 @@ REPEATS = 0.5  # different texts for each different page, at most, in a containe
 LEAST_PAGES = 3  # different pages that can show that a text repeats
 LEAST_SHARE = 0.001  # share of a host's pages with a container, below which it is not judged
 LEAST_LEFT = 0.1  # share of a page's text that is left at least when repeated text goes
+DEEPEST = 200  # containers nested deeper than this share the path of the one around them
 TOKENS = "tokens array<struct<path:string,text:long,page:long,inside:long,chars:long>>"
 ANY_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)"
 
@@ -71,6 +73,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, tuple[str, ...]]] = []  # tag, path, whether main text may be in it, doubtful paths around
+        self.unclosed: Counter[str] = Counter()
         self.blocks: list[tuple[str, str]] = []
         self.doubts: dict[str, tuple[str, ...]] = {"": ()}  # by path of a block
         self.inside: dict[str, int] = {}  # characters in each doubtful path
@@ -100,8 +103,10 @@ class _Page(HTMLParser):
         if tag in CONTAINERS:
             _, above, allowed, doubts = self.open[-1] if self.open else ("", "", True, ())
             label, doubtful = _label(tag, " ".join(v for k, v in attrs if v and k in ("class", "id", "role")), "/article" in above)
-            path = f"{above}/{label}"
-            self.open.append((tag, path, allowed and tag not in OUTSIDE, (*doubts, path) if doubtful else doubts))
+            deep = len(self.open) >= DEEPEST
+            path = above if deep else f"{above}/{label}"
+            self.open.append((tag, path, allowed and tag not in OUTSIDE, (*doubts, path) if doubtful and not deep else doubts))
+            self.unclosed[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -112,10 +117,11 @@ class _Page(HTMLParser):
         if tag in INLINE:
             return
         self._end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.unclosed[tag]:
+            closed = None
+            while closed != tag:
+                closed = self.open.pop()[0]
+                self.unclosed[closed] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self.open or self.open[-1][2]:
