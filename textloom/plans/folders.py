@@ -597,6 +597,12 @@ SELECT folder, file_name, word, c * ln(n / count(*) OVER (PARTITION BY folder, w
 """
 
 
+def listed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct words of all source word lists, in lower case and without outer punctuation."""
+    raw = read_table(spark, data_dir, "word_lists").select(F.explode(tokens("raw_line")).alias("word"))
+    return raw.select(bare_word("word").alias("word")).where("word != ''").distinct()
+
+
 def unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary check: words of each folder's read files that no source word
     list holds, whatever their case and outer punctuation."""
@@ -606,5 +612,4 @@ def unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
     found = per_file.groupBy("folder", "word").agg(
         F.sum("count").cast("long").alias("count"), F.count(F.lit(1)).alias("n_files")
     )
-    raw = read_table(spark, data_dir, "word_lists").select(F.explode(tokens("raw_line")).alias("word"))
-    return found.join(raw.select(bare_word("word").alias("word")).distinct(), "word", "left_anti").select(*found.columns)
+    return found.join(listed_words(spark, data_dir), "word", "left_anti").select(*found.columns)

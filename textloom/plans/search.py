@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from textloom.functions.text import clean_entry, tokens
 from textloom.operators.counts import top_k, word_count
 from textloom.operators.positions import phrase_places, position_index, word_positions
-from textloom.plans.folders import corpus_word_count, read_current
+from textloom.operators.spelling import one_letter_apart
+from textloom.plans.folders import corpus_word_count, listed_words, read_current, unlisted_words
 from textloom.plans.sql_parts import CURRENT_FILES, TOKEN_RE, TOKENS_OF_CONTENT
 from textloom.session import stored
 from textloom.sources.tables import read_table
@@ -97,3 +98,10 @@ s AS (SELECT folder, file_name, round(sum(weight), 6) AS score FROM w GROUP BY A
 SELECT folder, row_number() OVER (PARTITION BY folder ORDER BY score DESC, file_name) AS rank, file_name, score
 FROM s QUALIFY rank <= {BEST}
 """
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word of the read files that no source word list holds, the listed
+    words one letter away, with how often the word occurs."""
+    counts = unlisted_words(spark, data_dir).groupBy("word").agg(F.sum("count").alias("count"))
+    return one_letter_apart(counts, listed_words(spark, data_dir)).join(counts, "word").select("word", "suggestion", "count")
