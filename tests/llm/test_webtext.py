@@ -63,6 +63,39 @@ def test_two_templates_on_one_host(spark):
     assert got == {i: f"News {i}\n\nText {i}" if i % 5 < 3 else f"Item {i}\n\nPrice {i}" for i in range(50)}
 
 
+def test_comments_longer_than_the_article_stay_out_on_every_page(spark):
+    page = "<body><div class=post><h1>Title {0}</h1><p>Short text {0}</p></div><section class=comments>" + "<p>Nonsense {0} by a reader</p>" * 9 + "</section></body>"
+    assert texts_of(spark, [(i, "http://talk.example", page.format(i)) for i in range(20)]) == {i: f"Title {i}\n\nShort text {i}" for i in range(20)}
+
+
+def test_a_box_in_every_article_goes(spark):
+    page = "<body><article><h1>Title {0}</h1><p>First {0}</p><div class=letter>Get our letter every day</div><p>Last {0}</p></article></body>"
+    for n in (2, 20):
+        assert texts_of(spark, [(i, "http://box.example", page.format(i)) for i in range(n)]) == {i: f"Title {i}\n\nFirst {i}\n\nLast {i}" for i in range(n)}
+
+
+def test_links_to_other_stories_go_under_any_name(spark):
+    links = "<div class=xyz><ul><li><a href=/1>Story {0} of the day</a><li><a href=/2>Another {0}</a></ul></div>"
+    inside = "<body><article><p>A text {0} with <a href=/>a link</a> in it</p>" + links + "</article></body>"
+    beside = "<body><div class=post><p>A text {0} with <a href=/>a link</a> in it, and with some more words</p></div>" + links + "</body>"
+    got = texts_of(spark, [(i, "http://in.example", inside.format(i)) for i in range(9)] + [(20 + i, "http://by.example", beside.format(i)) for i in range(9)])
+    assert got[3] == "A text 3 with a link in it" and got[23] == "A text 3 with a link in it, and with some more words"
+
+
+def test_an_article_on_every_page_of_a_host_stays(spark):
+    text = "The agency reports the same to all. " * 5
+    page = "<body><div>Masthead</div><article><h1>News</h1><p>" + text + "</p></article><div class=note>Side note {0}</div></body>"
+    plain = "<body><div>Masthead</div><div class=story>" + text + "</div><div class=note>{0}</div></body>"
+    got = texts_of(spark, [(i, "http://agency.example", page.format(i)) for i in range(8)] + [(20 + i, "http://plain.example", plain.format(i)) for i in range(8)])
+    assert all(got[i] == f"News\n\n{text.strip()}" and text.strip() in got[20 + i] for i in range(8))
+
+
+def test_fixed_texts_between_the_paragraphs_of_a_plain_page(spark):
+    page = "<body><p>Welcome to us</p><p>Story {0} of many words</p><p>All rights reserved</p></body>"
+    got = texts_of(spark, [(i, "http://flat.example", page.format("long " * (i + 2))) for i in range(3, 9)])
+    assert got[4] == f"Story {'long ' * 6}of many words".replace("  ", " ")
+
+
 def test_pages_with_many_unclosed_elements():
     started = time.monotonic()
     page = webtext._Page("<article>" + "<div class=note>x " * 50_000 + "</section>" * 50_000 + "end")
