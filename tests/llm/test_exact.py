@@ -24,6 +24,15 @@ def test_batch_meets_snapshot(spark, make_docs):
     assert sorted((r["first"], r.copies, r.seen, r.stored) for r in merged.collect()) == [(10, 1, 1, 2), (11, 2, None, None), (13, 1, None, None)]
 
 
+def test_a_batch_that_is_large_for_its_snapshot_is_screened_in_parts(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(exact, "KEYS_PER_TASK", 50)
+    texts = [f"t{i % 400}" for i in range(600)]
+    docs = make_docs(["t7"], first=-(10**9)).unionAll(make_docs(texts))  # one far-off id makes up the whole snapshot
+    found = {r.doc_id: (r.keep_id, r.group_size) for r in exact.exact_duplicates(docs).collect()}
+    expected = {i: (i % 400, 2 if i % 400 < 200 else 1) for i in range(600)}
+    assert found == expected | {i: (-(10**9), 3) for i in (7, 407, -(10**9))}
+
+
 def test_filter_never_misses_and_rarely_errs():
     random = np.random.default_rng(3)
     for n in (0, 1, 2, 7, 300, 20_000):

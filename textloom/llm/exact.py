@@ -22,6 +22,7 @@ from textloom.llm import fuse
 from textloom.llm.staging import rows_with, staged
 
 KEYS_PER_FILTER = 4096
+KEYS_PER_TASK = 1 << 16  # about as many digests of a batch meet one copy of a filter
 
 
 def normalized(text: str | Column) -> Column:
@@ -72,15 +73,22 @@ class Snapshot:
         return cls(known, staged(filters, "exact"), buckets)
 
     def screen(self, groups: DataFrame) -> DataFrame:
-        """Those ``groups`` whose digest may be known; one in 256 is a false alarm."""
+        """Those ``groups`` whose digest may be known; one in 256 is a false alarm.
+
+        A batch that is large for its snapshot meets several copies of each
+        filter.  ``groups`` should be a stored table, since it is counted first.
+        """
 
         def passed(rows: pa.Table, filters: pa.Table) -> pa.Table:
             if not filters.num_rows or not rows.num_rows:
                 return rows.slice(0, 0)
             return rows.filter(pa.array(fuse.perhaps(filters["filter"][0].as_py(), _filter_key(rows))))
 
-        rows = groups.withColumn("bucket", _bucket(self.buckets))
-        return rows.groupBy("bucket").cogroup(self.filters.groupBy("bucket")).applyInArrow(passed, rows.schema)
+        parts = groups.count() // (self.buckets * KEYS_PER_TASK) + 1
+        part = F.pmod(F.xxhash64("digest", F.lit("part")), F.lit(parts)).cast("long").alias("part")
+        rows = groups.select("*", _bucket(self.buckets).alias("bucket"), part)
+        filters = self.filters.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+        return rows.groupBy("bucket", "part").cogroup(filters.groupBy("bucket", "part")).applyInArrow(passed, rows.schema)
 
 
 def _bucket(buckets: int) -> Column:

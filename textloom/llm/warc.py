@@ -34,6 +34,7 @@ from textloom.llm.zipdir import members
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 ARCHIVE_BYTES = 256 << 20  # an archive is closed once its records take so much
 RANGE_BYTES = 4 << 20  # records that are read together
+TASK_BYTES = 64 << 20  # archive bytes that a task reads in all
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_COLUMNS = "record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -182,5 +183,9 @@ def read_records(ranges: DataFrame) -> DataFrame:
                 at += length
             yield pa.RecordBatch.from_pylist(records, schema=schema)
 
-    # Ranges are small rows: dealing them out anew gives every task its share of the reading.
-    return ranges.repartition("path", "start").mapInArrow(run, RECORD_COLUMNS)
+    # Ranges are small rows, which adaptive execution would merge into few tasks:
+    # the number of tasks follows the bytes that they point to.
+    ranges = staged(ranges, "warc")
+    n = ranges.count()
+    tasks = max(1, min(n, ranges.sparkSession.sparkContext.defaultParallelism), n * RANGE_BYTES // TASK_BYTES)
+    return ranges.repartition(tasks).mapInArrow(run, RECORD_COLUMNS)
