@@ -1,15 +1,14 @@
 """Toxicity scores from subword bags.
 
-A word is a bag of its character n-grams, each with a trained vector; the mean
-of these vectors stands for the word.  Word vectors are averaged over a stretch
-of text and a linear softmax over the two classes turns the average into a
-score.  Vectors and softmax weights are trained together.  A misspelt word
-that was never seen shares most n-grams with the word it distorts, so it
-scores nearly the same.
-
-One insult in a long document would vanish in the average over all its words.
-Stretches are therefore short, and a document scores as its worst stretch.
-Training starts from whole documents, then learns from the worst stretches.
+A word is a bag of its character n-grams, each with a trained vector.  The
+vectors of a bag are averaged, and a linear softmax over the two classes turns
+the average into a score.  Vectors and softmax weights are trained together.  A
+misspelt word that was never seen shares most n-grams with the word it
+distorts, so it scores nearly the same.
+
+One insult in a long document would vanish in the average over all its words, so
+a document scores as its worst word, wherever that stands.  Training starts from
+the average over whole documents, then learns from the worst word of each.
 """
 
 from __future__ import annotations
@@ -28,12 +27,10 @@ from pyspark.sql import functions as F
 from textloom.llm.arrow import map_texts
 
 VECTOR = 8
-KNOWN_FROM = 8  # n-grams that fewer training documents hold have no vector
+KNOWN_FROM = 25  # n-grams that fewer training documents hold have no vector
 COUNT_SLOTS = 1 << 22
 GRAMS = (3, 4, 5)
-STRETCH = 4  # distinct words that are averaged
-LEAST_WORDS = 4  # a shorter text is averaged as if it had so many words
-WHOLE_TURNS, STRETCH_TURNS = 12, 40
+WHOLE_TURNS, WORD_TURNS = 12, 40
 RATE = 0.3
 TRAINING_DOCS = 5000  # labelled documents that a model is trained on, at most
 CACHED_WORDS = 500_000
@@ -53,17 +50,6 @@ def grams_of(word: str) -> list[str]:
     return list(dict.fromkeys([marked, *(marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1))]))
 
 
-def _stretches(n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For documents of the given lengths, laid end to end: where each stretch
-    starts, what its sum is divided by, and the first stretch of each document."""
-    count = np.maximum(1, -(-n_words // STRETCH))
-    first = np.cumsum(count) - count
-    turn = np.arange(count.sum()) - np.repeat(first, count)
-    start = np.repeat(np.cumsum(n_words) - n_words, count) + turn * STRETCH
-    size = np.minimum(STRETCH, np.repeat(n_words, count) - turn * STRETCH)
-    return start, np.maximum(size, LEAST_WORDS), first
-
-
 class _WordScores(dict):
     def __init__(self, gram_scores: dict[str, float]):
         super().__init__()
@@ -94,13 +80,7 @@ class Model:
     def raw(self, texts: Sequence[str]) -> np.ndarray:
         if self._words is None:
             self._words = _WordScores(self.gram_scores)
-        worst = np.empty(len(texts))
-        for i, text in enumerate(texts):
-            words = words_of(text)
-            scores = np.fromiter(map(self._words.__getitem__, words), np.float64, len(words))
-            start, size, _ = _stretches(np.array([len(words)]))
-            worst[i] = (np.add.reduceat(scores, start) / size).max()
-        return worst
+        return np.array([max(map(self._words.__getitem__, words_of(text))) for text in texts], dtype=np.float64)
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """Scores from 0 to 1; a text without words scores 0."""
@@ -140,35 +120,31 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> Model:
     bags = _Bags(list(number), np.bincount(word))
     n_words = np.array([len(d) for d in docs])
     doc_start = np.cumsum(n_words) - n_words
-    start, size, first = _stretches(n_words)
-    last = np.append(first[1:], len(start)) - 1
+    owner_doc = np.repeat(np.arange(len(docs)), n_words)
     y = labels[~held]
 
     random = np.random.default_rng(seed)
     vectors = _Adam(random.normal(0, 0.1, (len(bags.grams), VECTOR)).astype(np.float32))
     weights = _Adam(random.normal(0, 1, (VECTOR, 2)).astype(np.float32))
     bias = _Adam(np.log([1 - y.mean(), y.mean()]).astype(np.float32))
-    for turn in range(WHOLE_TURNS + STRETCH_TURNS):
+    for turn in range(WHOLE_TURNS + WORD_TURNS):
         if turn < WHOLE_TURNS:
-            begin, length, divide = doc_start, n_words, np.maximum(n_words, LEAST_WORDS)
+            begin, length = doc_start, n_words
         else:
             toward = bags.means(vectors.value @ (weights.value[:, 1] - weights.value[:, 0]))
-            means = np.add.reduceat(toward[word], start) / size
-            worst = np.lexsort((means, np.repeat(np.arange(len(y)), last - first + 1)))[last]
-            begin, divide = start[worst], size[worst]
-            length = np.minimum(STRETCH, doc_start + n_words - begin)
+            begin, length = np.lexsort((toward[word], owner_doc))[doc_start + n_words - 1], np.ones_like(n_words)
         turns_start = np.cumsum(length) - length
         used, place = np.unique(word[np.repeat(begin - turns_start, length) + np.arange(length.sum())], return_inverse=True)
         gram, n_known, n_grams = bags.of(used)
         owner = np.repeat(np.arange(len(used), dtype=np.int32), n_known)
         word_vectors = np.stack([np.bincount(owner, v[gram], len(used)) for v in vectors.value.T], axis=1) / n_grams[:, None]
-        mean = np.add.reduceat(word_vectors[place], turns_start, axis=0) / divide[:, None]
+        mean = np.add.reduceat(word_vectors[place], turns_start, axis=0) / length[:, None]
         logits = mean @ weights.value + bias.value
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         error = (chance - np.stack([1 - y, y], axis=1)) / len(y)
         # A class pulls on a word by its share in the text, and on the word's n-grams alike.
-        pull = [np.bincount(place, np.repeat(e / divide, length), len(used)) / n_grams for e in error.T]
+        pull = [np.bincount(place, np.repeat(e / length, length), len(used)) / n_grams for e in error.T]
         by_gram = np.stack([np.bincount(gram, p[owner], len(bags.grams)) for p in pull], axis=1)
         steps = (by_gram @ weights.value.T, mean.T @ error, error.sum(axis=0))
         for part, gradient in zip((vectors, weights, bias), steps):
