@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import clean_entry, tokens
 from textloom.operators.counts import top_k, word_count
-from textloom.operators.positions import phrase_places, position_index, word_positions
+from textloom.operators.positions import phrase_places, phrase_runs, position_index, word_positions
 from textloom.operators.spelling import one_letter_apart
 from textloom.plans.folders import corpus_word_count, listed_words, read_current, unlisted_words
 from textloom.plans.sql_parts import CURRENT_FILES, TOKEN_RE, TOKENS_OF_CONTENT
@@ -44,8 +44,8 @@ def listed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place in the read files where a phrase of the source word lists stands."""
-    index = stored(position_index(read_current(spark, data_dir), DOC, "content"), "positions")
-    return phrase_places(index, stored(listed_phrases(spark, data_dir), "phrases"), DOC)
+    runs = stored(phrase_runs(listed_phrases(spark, data_dir)), "phrases")
+    return phrase_places(position_index(read_current(spark, data_dir), DOC, "content", runs), runs, DOC)
 
 
 FOLDER_PHRASE_SEARCH_SQL = rf"""
