@@ -64,3 +64,8 @@ def test_block_plan_has_no_python(spark, data_root):
     df = blocks.blocked_file_word_count(spark, os.path.join(data_root, "sf0.01"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "Python" not in plan
+
+
+def test_unlisted_words_are_not_kept_by_file(spark, data_root):
+    plan = folders.unlisted_words(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "file_name" in line]

@@ -606,10 +606,13 @@ def listed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary check: words of each folder's read files that no source word
     list holds, whatever their case and outer punctuation."""
-    in_file = word_count(read_current(spark, data_dir), "content", by=["folder", "file_name"])
-    cleaned = in_file.select("folder", "file_name", bare_word("word").alias("word"), "count").where("word != ''")
-    per_file = cleaned.groupBy("folder", "word", "file_name").agg(F.sum("count").alias("count"))
-    found = per_file.groupBy("folder", "word").agg(
-        F.sum("count").cast("long").alias("count"), F.count(F.lit(1)).alias("n_files")
+    # Each file is one row, so its distinct words are found there, and tasks keep
+    # counts by word instead of by word and file.
+    words = read_current(spark, data_dir).select("folder", F.transform(tokens("content"), bare_word).alias("_w"))
+    once = [F.transform(w, lambda x: F.struct(x.alias("word"), n.alias("n"), f.alias("f"))) for w, n, f in [
+        (F.col("_w"), F.lit(1), F.lit(0)), (F.array_distinct("_w"), F.lit(0), F.lit(1))
+    ]]
+    found = words.select("folder", F.inline(F.concat(*once))).where("word != ''").groupBy("folder", "word").agg(
+        F.sum("n").alias("count"), F.sum("f").alias("n_files")
     )
     return found.join(listed_words(spark, data_dir), "word", "left_anti").select(*found.columns)
