@@ -69,3 +69,8 @@ def test_block_plan_has_no_python(spark, data_root):
 def test_unlisted_words_are_not_kept_by_file(spark, data_root):
     plan = folders.unlisted_words(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and "file_name" in line]
+
+
+def test_packing_splits_each_text_once(spark, data_root):
+    plan = folders.pack_file_words(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
