@@ -3,7 +3,7 @@ exchange, pruned scans, no payload shuffle when choosing versions."""
 
 import os
 
-from textloom.plans import blocks, folders, shards
+from textloom.plans import blocks, folders, search, shards
 from textloom.sources.files import read_files
 from textloom.sources.latest import latest_rows
 
@@ -74,3 +74,8 @@ def test_unlisted_words_are_not_kept_by_file(spark, data_root):
 def test_packing_splits_each_text_once(spark, data_root):
     plan = folders.pack_file_words(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_spelling_reads_the_texts_once(spark, data_root):
+    plan = search.spelling_suggestions(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "content" not in plan

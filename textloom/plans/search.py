@@ -103,5 +103,5 @@ FROM s QUALIFY rank <= {BEST}
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word of the read files that no source word list holds, the listed
     words one letter away, with how often the word occurs."""
-    counts = unlisted_words(spark, data_dir).groupBy("word").agg(F.sum("count").alias("count"))
+    counts = stored(unlisted_words(spark, data_dir).groupBy("word").agg(F.sum("count").alias("count")), "unlisted")
     return one_letter_apart(counts, listed_words(spark, data_dir)).join(counts, "word").select("word", "suggestion", "count")
