@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from textloom.llm.collocations import SHARED, chunks_of, collocations, parse
+from textloom.llm.collocations import SHARED, TABLE_BITS, add_frequent, chunks_of, collocations, parse
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -74,3 +74,14 @@ def test_chunks_cover_every_word_once_and_repeat_in_copies(spark, texts):
     copies = [set(np.array(chunk.to_pylist(), object)[number == i]) for i in (150, 151)]
     assert len(copies[0]) > 100 and len(copies[0] ^ copies[1]) == 2
     assert parse(spark.createDataFrame(texts, "text string, lang string")).agg({"times": "max"}).first()[0] >= 40
+
+
+def test_only_frequent_phrases_reach_the_exact_count(spark):
+    alike = ["beginning-a-endings", "beginning-b-endings"]  # share a place in the table, yet must count apart
+    texts = [(f"{alike[i % 3 == 0]} red fox rare{i} once{i}", "en") for i in range(90)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
+    for words, places in (1, 3), (2, 5):
+        add_frequent(parse(docs), words, 30, table)
+        assert np.unpackbits(table).sum() == places
+    assert sorted(map(tuple, collocations(docs, least=30).collect())) == plain(texts, 30, 2000)
