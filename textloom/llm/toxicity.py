@@ -102,11 +102,13 @@ class _Adam:
         self.value -= rate * (self.mean / (1 - 0.9**self.turn)) / (np.sqrt(self.square / (1 - 0.99**self.turn)) + 1e-8)
 
 
-def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> Model:
+def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 0, known_from: int = KNOWN_FROM) -> Model:
     """Train on labelled texts; every fifth one only sets the threshold.
 
     Without texts of both classes nothing can be learned, and every text
-    scores the share of toxic ones.
+    scores the share of toxic ones.  A word without known n-grams has a raw score
+    of zero.  If a model of few texts rejects even that, toxic words are among the
+    unknown ones, and it is trained again with rarer n-grams.
     """
     held = np.arange(len(texts)) % 5 == 4
     labels = np.asarray(toxic, dtype=np.float64)
@@ -117,7 +119,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> Model:
     number: dict[str, int] = {}
     docs = [array("i", [number.setdefault(w, len(number)) for w in words_of(t)]) for t, h in zip(texts, held) if not h]
     word = np.concatenate(docs)
-    bags = _Bags(list(number), np.bincount(word))
+    bags = _Bags(list(number), np.bincount(word), known_from)
     n_words = np.array([len(d) for d in docs])
     doc_start = np.cumsum(n_words) - n_words
     owner_doc = np.repeat(np.arange(len(docs)), n_words)
@@ -154,13 +156,15 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> Model:
     model = Model(dict(zip(bags.grams, scores.tolist())))
     check = held if len(set(labels[held])) == 2 else ~held
     _calibrate(model, model.raw([t for t, c in zip(texts, check) if c]), labels[check])
+    if model.limit <= 0 and known_from > 1 and known_from * TRAINING_DOCS > KNOWN_FROM * len(texts):
+        return train(texts, toxic, seed, known_from // 2)
     return model
 
 
 class _Bags:
     """The known n-grams of every training word, laid end to end."""
 
-    def __init__(self, words: list[str], n_docs: np.ndarray):
+    def __init__(self, words: list[str], n_docs: np.ndarray, known_from: int):
         # Most n-grams are rare.  A first count by hash finds those that may be
         # frequent enough, so only few are ever held as strings.
         slots = array("i", bytes(4 * COUNT_SLOTS))
@@ -170,9 +174,9 @@ class _Bags:
         held_by: Counter[str] = Counter()
         for w, n in zip(words, n_docs.tolist()):
             for g in grams_of(w):
-                if slots[crc32(g.encode()) % COUNT_SLOTS] >= KNOWN_FROM:
+                if slots[crc32(g.encode()) % COUNT_SLOTS] >= known_from:
                     held_by[g] += n
-        self.grams = [g for g, n in held_by.items() if n >= KNOWN_FROM] or [""]
+        self.grams = [g for g, n in held_by.items() if n >= known_from] or [""]
         number = {g: i for i, g in enumerate(self.grams)}
         gram, n_known, n_grams = array("i"), array("i"), array("i")
         for w in words:
