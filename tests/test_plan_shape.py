@@ -2,6 +2,7 @@
 exchange, pruned scans, no payload shuffle when choosing versions."""
 
 import os
+import re
 
 from textloom.plans import blocks, folders, search, shards
 from textloom.sources.files import read_files
@@ -79,3 +80,8 @@ def test_packing_splits_each_text_once(spark, data_root):
 def test_spelling_reads_the_texts_once(spark, data_root):
     plan = search.spelling_suggestions(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert "content" not in plan
+
+
+def test_word_pairs_are_shuffled_once(spark, data_root):
+    plan = _plan(blocks.word_pair_count(spark, os.path.join(data_root, "sf0.01")))
+    assert len(re.findall(r"Exchange hashpartitioning\(file_name#\d+, [^,]+, [^,]+, \d+\)", plan)) == 1
