@@ -2,6 +2,7 @@
 arrival, compared with the batch form over everything that arrived."""
 
 import os
+import re
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -170,9 +171,24 @@ def test_block_counts_hold_edges_until_neighbours_arrive(spark, scratch):
     for i in range(4):
         arrive(src, "file_blocks", i, rows[i * step:(i + 1) * step], BLOCK_SCHEMA)
         jobs.start_block_word_count(stream_table(spark, src, "file_blocks"), state)
-    got = {(r.file_name, r.word): r["count"] for r in jobs.block_word_count_result(spark, state).collect()}
+    result = jobs.block_word_count_result(spark, state)
+    got = {(r.file_name, r.word): r["count"] for r in result.collect()}
     want = Counter((n, w) for n, t in texts.items() for w in tokens(t))
     assert got == dict(want)
+    # Copies of blocks are told by block, so words are not shuffled to find them.
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(block_id#\d+L?, word#", plan)
+
+
+def test_change_log_replaces_whole_groups(spark, scratch):
+    log = ChangeLog(spark, os.path.join(scratch, "log"), "id long, word string, n long", ["id", "word"], whole="id")
+    for epoch in range(FOLD_AFTER + 3):
+        again = [] if epoch % 3 else [(0, "a", 1), (0, None, 2)]
+        log.write(spark.createDataFrame([(epoch + 1, "a", 1), (epoch + 1, "b", 2), *again], log.schema), epoch)
+        if epoch in (0, 4, FOLD_AFTER + 2):
+            want = [(0, "a", 1), (0, None, 2)] + [(e + 1, w, n) for e in range(epoch + 1) for w, n in (("a", 1), ("b", 2))]
+            assert sorted(map(tuple, log.read().collect()), key=str) == sorted(want, key=str)
+    assert log.epochs("folded") == [FOLD_AFTER - 1]
 
 
 def test_change_log_folds_old_epochs(spark, scratch):

@@ -21,6 +21,7 @@ from textloom.operators.counts import merge_counts, word_count
 from textloom.operators.index import postings
 from textloom.operators.prepare import square
 from textloom.operators.shards import line_masks, mask_ids, shard_id_of
+from textloom.session import stored
 from textloom.sources.files import is_direct_txt
 from textloom.sources.latest import sent_if_few
 from textloom.streaming.runner import run_batches
@@ -32,8 +33,8 @@ from textloom.streaming.store import ChangeLog
 SQUARE_TOTALS = "batch_no int, n_values bigint, sum_squares decimal(38,0)"
 
 
-def _log(spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str]) -> ChangeLog:
-    return ChangeLog(spark, os.path.join(state_dir, name), schema, keys)
+def _log(spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str], whole: str | None = None) -> ChangeLog:
+    return ChangeLog(spark, os.path.join(state_dir, name), schema, keys, whole)
 
 
 def start_square_batch_totals(tasks: DataFrame, state_dir: str, until_done: bool = True) -> StreamingQuery:
@@ -241,7 +242,7 @@ def start_block_word_count(blocks: DataFrame, state_dir: str, until_done: bool =
     """
     spark = blocks.sparkSession
     edges = _log(spark, state_dir, "edges", EDGES, ["file_name", "block_no", "block_id"])
-    words = _log(spark, state_dir, "words", BLOCK_WORDS, ["block_id", "word"])
+    words = _log(spark, state_dir, "words", BLOCK_WORDS, ["block_id", "word"], whole="block_id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         parts = block_parts(_first_copies(batch, "block_id"))
@@ -259,10 +260,10 @@ def block_word_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
     Words at block edges are joined here, whichever half came first; a word at
     a gap is held back until the missing block has arrived.
     """
-    stored = _log(spark, state_dir, "edges", EDGES, ["file_name", "block_no", "block_id"]).read()
-    newest = stored.groupBy("file_name", "block_no").agg(F.max(F.struct("received_us", "block_id", "has_sep", "head", "tail")).alias("v"))
-    current = newest.select("file_name", "block_no", "v.*")
-    words = _log(spark, state_dir, "words", BLOCK_WORDS, ["block_id", "word"]).read()
+    edges = _log(spark, state_dir, "edges", EDGES, ["file_name", "block_no", "block_id"]).read()
+    newest = edges.groupBy("file_name", "block_no").agg(F.max(F.struct("received_us", "block_id", "has_sep", "head", "tail")).alias("v"))
+    current = stored(newest.select("file_name", "block_no", "v.*"), "current_blocks")
+    words = _log(spark, state_dir, "words", BLOCK_WORDS, ["block_id", "word"], whole="block_id").read()
     inner = words.join(current.select("block_id", "file_name"), "block_id").select("file_name", "word", "count")
     total = inner.unionByName(complete_edge_tokens(current))
     return total.groupBy("file_name", "word").agg(F.sum("count").cast("long").alias("count"))

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textloom.session import stored
+from textloom.sources.latest import sent_if_few
+
 _PREFIX = "v="
 FOLD_AFTER = 16  # epochs of a change log after which they are folded into one table
 
@@ -93,13 +96,17 @@ class ChangeLog:
     of the table.  A replayed epoch overwrites its own folder.  Readers keep,
     for every key, the row of the newest committed epoch and drop deleted
     keys (merge on read).
+
+    If an epoch always writes all rows that share the key column ``whole``, readers
+    compare epochs by that column alone, and the rows themselves are not shuffled.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, keys: list[str], whole: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         self.keys = list(keys)
+        self.whole = whole
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -150,6 +157,9 @@ class ChangeLog:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         log = reduce(DataFrame.unionByName, parts)
+        if self.whole:
+            current = log if len(parts) == 1 else self._without_replaced(log)
+            return current.where("not _deleted").select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         newest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values, "_deleted"), "epoch").alias("_v")
@@ -159,3 +169,9 @@ class ChangeLog:
             (F.col(f.name) if f.name in self.keys else F.col(f"_v.{f.name}")).cast(f.dataType).alias(f.name)
             for f in self.schema.fields
         ])
+
+    def _without_replaced(self, log: DataFrame) -> DataFrame:
+        """``log`` without the rows that a later epoch wrote again."""
+        epochs = log.groupBy(F.col(self.whole).alias("_again")).agg(F.min("epoch").alias("_first"), F.max("epoch").alias("_last"))
+        again = sent_if_few(stored(epochs.where("_first < _last").select("_again", "_last"), "written_again"))
+        return log.join(again, (F.col(self.whole) == F.col("_again")) & (F.col("epoch") < F.col("_last")), "left_anti")
