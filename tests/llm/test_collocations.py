@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from textloom.llm.collocations import SHARED, TABLE_BITS, add_frequent, chunks_of, collocations, parse
+from textloom.llm import collocations as module
+from textloom.llm.collocations import SHARED, TABLE_BITS, Phrases, add_frequent, chunks_of, collocations, frequent_phrases, parse
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -85,3 +86,19 @@ def test_only_frequent_phrases_reach_the_exact_count(spark):
         add_frequent(parse(docs), words, 30, table)
         assert np.unpackbits(table).sum() == places
     assert sorted(map(tuple, collocations(docs, least=30).collect())) == plain(texts, 30, 2000)
+
+
+def test_rare_phrases_of_frequent_pairs_are_left_out(spark, monkeypatch):
+    texts = [(f"new york a{i}. b{i} york city. c{i} d{i}", "en") for i in range(40)] + [("new york city", "en")] * 3
+    tables = []
+
+    def spied(dictionary, words, least, table):
+        add_frequent(dictionary, words, least, table)
+        tables.append(table)
+
+    monkeypatch.setattr(module, "add_frequent", spied)
+    dictionary = parse(spark.createDataFrame(texts, "text string, lang string"))
+    frequent = {r.phrase: r.n for r in frequent_phrases(dictionary, 30).collect()}
+    assert frequent == {"new": 43, "york": 83, "city": 43, "new york": 43, "york city": 43}
+    found = Phrases(dictionary.toArrow().combine_chunks().to_batches()[0], tables[-1], len(tables))
+    assert len(found.of(2)) and not len(found.of(3))

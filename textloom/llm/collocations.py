op12_collocations: leave rare three-word phrases out before the exact count

Symptom: shuffle grows faster than the documents, with a power of 1.15 from 0.1 to 0.5 GB.
Evidence: rare phrases of three and four words were held back only by their pairs, and more pairs are frequent in more text; rows shuffled for the exact count grow from 3.4 to 36.0 million for five times the documents.
Fix: three-word phrases are counted by hash first, as words and pairs are; the table that each such pass sends to the nodes is released when the pass ends.
Effect: at 0.6 GB of input CPU 839 -> 794 s, shuffle 2.37 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 3.27 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 9879 -> 5978 s, shuffle 30.42 -> 26.58 GB, spill 11.44 -> 0.00 GB, read 25.60 -> 31.97 GB, longest task 115 -> 42 s, peak JVM execution memory of a task 1342 -> 709 MB; with hot keys, at 0.6 GB of input CPU 380 -> 343 s, shuffle 0.52 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.86 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -208,9 +208,11 @@ def add_frequent(dictionary: DataFrame, words: int, least: int, table: np.ndarra
     for row in counts.groupBy("part").applyInArrow(add, "part int, bits binary").collect():
         at = row.part * len(row.bits)
         table[at : at + len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
+    if known:
+        known.destroy(blocking=True)  # the next pass sends its own, so nodes keep one table at a time
 
 
-def frequent_phrases(dictionary: DataFrame, least: int, known: int = 2) -> DataFrame:
+def frequent_phrases(dictionary: DataFrame, least: int, known: int = 3) -> DataFrame:
     """``lang``, ``phrase``, its number of ``words`` and its count ``n`` for all
     phrases of up to four words with a count of at least ``least``.  Those of up to
     ``known`` words are counted by hash first."""
